@@ -7,8 +7,12 @@ total is aggregated (one row per partition), and the offsets of earlier
 partitions are added back through a broadcast of that tiny table.  Work and
 memory per task stay bounded by the partition size.
 
-The order columns must form a total order (unique), so that the numbering is
-repeatable when a task is re-run.
+Range bounds come from a sample, so two evaluations of the same input could
+split it differently.  The locally summed rows are therefore checkpointed
+once (to the shared checkpoint folder) and both the totals and the final
+rows are read from that copy.
+
+The order columns must form a total order (unique).
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 PART = "_part"
 
 
@@ -64,9 +70,9 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
             names.append(PART)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    local = ranged.mapInArrow(local_sums, out_schema)
-    totals = (ranged.select(F.spark_partition_id().alias(PART),
-                            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
+    checkpoint_root(df.sparkSession)
+    local = ranged.mapInArrow(local_sums, out_schema).checkpoint(eager=True)
+    totals = (local.select(PART, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
               .groupBy(PART).agg(*[F.sum(c).alias("t_" + c) for c in value_cols]))
     # One row per partition: a window over it is tiny.
     before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
