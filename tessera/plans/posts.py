@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import embeddings as E
 from tessera.operators import metrics as M
 from tessera.operators import text as X
 from tessera.operators import tfidf as TF
@@ -204,3 +205,35 @@ def topic_classification(spark: SparkSession, tables_dir: str,
                         "accuracy", "weighted_f1")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---- word vectors ------------------------------------------------------------
+
+def word_vector_model(spark: SparkSession, tables_dir: str, iterations: int = 1):
+    return E.fit_word_vectors(tokenized(spark, tables_dir), iterations=iterations)
+
+
+def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100-dimensional skip-gram vectors of the tokenised posts (window 5, minimum count 5)."""
+    return E.vector_table(word_vector_model(spark, tables_dir))
+
+
+def probe_words(spark: SparkSession, tables_dir: str, n: int = 3) -> list[str]:
+    """Default probes: the most frequent cleaned tokens of the training posts."""
+    tok = tokenized(spark, tables_dir).where(F.col("split") == TRAIN)
+    counts = tok.select(F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"))
+    return [r["token"] for r in X.top_k(counts, "token", n).collect()]
+
+
+def word_synonyms(spark: SparkSession, tables_dir: str, words=None, k: int = 20) -> DataFrame:
+    probes = list(words) if words else probe_words(spark, tables_dir)
+    return E.nearest_words(word_vectors(spark, tables_dir), probes, k)
+
+
+def export_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write ``word:v1 v2 ...`` lines of every learned vector; return the lines."""
+    folder = run_folder(spark, "word-vectors")
+    lines = E.vector_lines(word_vectors(spark, tables_dir))
+    lines.write.mode("overwrite").text(folder)
+    return spark.read.text(folder)

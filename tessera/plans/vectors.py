@@ -84,7 +84,8 @@ def reduce_and_cluster(spark: SparkSession, input_dir: str, model_path: str,
     the id list as one text file, the projections as text in a time-stamped
     folder, and the k-means model to ``model_path``.
     """
-    lines = spark.read.text(input_dir).withColumnRenamed("value", "line")
+    lines = (spark.read.option("recursiveFileLookup", "true").text(input_dir)
+             .withColumnRenamed("value", "line"))
     rows, quarantine, _ = V.keyed_vectors(lines)
     out = output_root or run_folder(spark, "reduce-and-cluster")
     rows.write.mode("overwrite").parquet(f"{out}/rows")

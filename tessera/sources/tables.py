@@ -12,3 +12,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A glob matching exactly one stored table file, as a file-stream source needs a pattern
+    or folder rather than a single file path."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
