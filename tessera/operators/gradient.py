@@ -34,6 +34,7 @@ class LinearFit:
     step: float
     l2: float
     weights: np.ndarray
+    loss: str = "squared"
     iterations: int = 0
     converged: bool = False
     history: list = field(default_factory=list)
@@ -79,32 +80,42 @@ def row_coefficient(loss: str, m: Column) -> Column:
     raise ValueError(f"unknown loss {loss!r}; expected one of {LOSSES}")
 
 
-def mean_gradients(data: DataFrame, loss: str, weight_sets: list, width: int) -> list:
-    """Mean gradient for each weight vector, all in one aggregate over ``data``."""
-    aggs = []
-    for w in weight_sets:
-        c = row_coefficient(loss, margin(w, width))
-        aggs += [F.avg(c * F.col(f"x{i}")) for i in range(width)]
-    row = data.agg(*aggs).first()
+def mean_gradients(data: DataFrame, loss, weight_sets: list, width: int) -> list:
+    """Mean gradient for each weight vector, all in one aggregate over ``data``.
+
+    ``loss`` is one loss for all weight vectors or a list with one per vector.
+    Each model's row coefficient is computed once per row in a projection;
+    the aggregate then only multiplies it with each position.
+    """
+    losses = [loss] * len(weight_sets) if isinstance(loss, str) else list(loss)
+    coefs = [row_coefficient(lo, margin(w, width)).alias(f"c{k}")
+             for k, (lo, w) in enumerate(zip(losses, weight_sets))]
+    projected = data.select(*[F.col(f"x{i}") for i in range(width)], *coefs)
+    aggs = [F.avg(F.col(f"c{k}") * F.col(f"x{i}"))
+            for k in range(len(weight_sets)) for i in range(width)]
+    row = projected.agg(*aggs).first()
     return [np.array([row[k * width + i] if row[k * width + i] is not None else np.nan
                       for i in range(width)], dtype=float)
             for k in range(len(weight_sets))]
 
 
-def gradient_descent(data: DataFrame, width: int, loss: str, iterations: int,
+def gradient_descent(data: DataFrame, width: int, loss, iterations: int,
                      grid: list[tuple[float, float]], tol: float = 0.001) -> list[LinearFit]:
     """Fit one model per ``(step, l2)`` grid point on ``data`` (columns x0.., y).
 
+    ``loss`` is shared or given per grid point; all models share every pass.
     The input is persisted for the run and released afterwards.
     """
-    fits = [LinearFit(step=s, l2=l2, weights=np.zeros(width)) for s, l2 in grid]
+    losses = [loss] * len(grid) if isinstance(loss, str) else list(loss)
+    fits = [LinearFit(step=s, l2=l2, weights=np.zeros(width), loss=lo)
+            for (s, l2), lo in zip(grid, losses)]
     cached = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for t in range(1, iterations + 1):
             active = [f for f in fits if not f.converged and f.finite]
             if not active:
                 break
-            grads = mean_gradients(cached, loss, [f.weights for f in active], width)
+            grads = mean_gradients(cached, [f.loss for f in active], [f.weights for f in active], width)
             for fit, g in zip(active, grads):
                 a = fit.step / math.sqrt(t)
                 with np.errstate(all="ignore"):

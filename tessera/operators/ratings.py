@@ -66,13 +66,18 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
                      max_test: int = 0) -> DataFrame:
     """Ratings numbered ``start``..``stop`` in each user's time order are test.
 
-    Numbering is a window per user.  With ``max_test > 0`` the test rows are
-    capped in (user_id, position) order: each user's number of test rows is
-    summed in user order with distributed running totals, so no global
-    window is needed.
+    Positions come from one global numbering in (user, time, film) order,
+    range-partitioned so that a user with a huge share of the ratings is split
+    over many tasks; a user's position is its global number minus the number
+    of the user's first row.  With ``max_test > 0`` the test rows are capped in
+    (user_id, position) order with a running total of test rows per user.
     """
-    order = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("rated_at"), F.asc("film_id"))
-    numbered = ratings.withColumn("position", F.row_number().over(order).cast("int"))
+    order = ["user_id", F.asc_nulls_first("rated_at"), "film_id"]
+    numbered = global_row_number(ratings, order, name="_rn")
+    firsts = numbered.groupBy("user_id").agg(F.min("_rn").alias("_first"))
+    numbered = (numbered.join(firsts, "user_id")
+                .withColumn("position", (F.col("_rn") - F.col("_first") + 1).cast("int"))
+                .drop("_rn", "_first"))
     in_range = (F.col("position") >= start) & (F.col("position") <= stop)
     if max_test <= 0:
         return numbered.select("user_id", "film_id", "rating", "position",

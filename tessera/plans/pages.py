@@ -103,8 +103,11 @@ def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic, SVM and tree, each scored on its own training rows."""
     rows = standardize_features(spark, tables_dir)
-    w_log = _fit(rows, **LOGISTIC).weights
-    w_svm = _fit(rows, **SVM).weights
+    # Both linear models share every pass over the rows.
+    log_fit, svm_fit = G.gradient_descent(
+        G.expand(rows, WIDTH), WIDTH, [LOGISTIC["loss"], SVM["loss"]], LOGISTIC["iterations"],
+        [(LOGISTIC["step"], LOGISTIC["l2"]), (SVM["step"], SVM["l2"])])
+    w_log, w_svm = log_fit.weights, svm_fit.weights
     results = []
     log_scored = rows.select("label", G.score(F.col("features"), w_log, "logistic").alias("score"))
     results.append(binary_curve_metrics(log_scored, threshold=0.5).withColumn("model", F.lit("logistic")))

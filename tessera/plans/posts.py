@@ -178,13 +178,19 @@ def topic_classification(spark: SparkSession, tables_dir: str,
                          smoothing: float = 0.1, tokens_folder: str | None = None) -> DataFrame:
     """Naive Bayes on cleaned TF-IDF against naive Bayes on raw space-split counts.
 
-    Token sequences are read from the stored token table when ``tokens_folder``
-    is given (as written by :func:`tokenize_corpus`), else computed.
+    Token sequences are read from the stored token table: the one in
+    ``tokens_folder`` when given (as written by :func:`tokenize_corpus`), else
+    a fresh one written by this job.  The weight tables are stored too, so
+    fitting and scoring read them instead of recomputing them.
     """
-    tok = (spark.read.parquet(tokens_folder) if tokens_folder
-           else tokenized(spark, tables_dir))
-    index = topic_index(spark, tables_dir)
-    n_train = _train_count(spark, tables_dir)
+    folder = run_folder(spark, "topic-classification")
+    if tokens_folder:
+        tok = spark.read.parquet(tokens_folder)
+    else:
+        rare = write_table(rare_tokens(spark, tables_dir), f"{folder}/rare_tokens")
+        tok = write_table(X.tokenize(posts(spark, tables_dir), rare), f"{folder}/tokens")
+    index = write_table(dense_index(tok.where(F.col("split") == TRAIN), "topic"), f"{folder}/index")
+    n_train = tok.where(F.col("split") == TRAIN).count()
     docs = tok.select("path", "topic", "split")
     train_docs = docs.where(F.col("split") == TRAIN)
     test_docs = docs.where(F.col("split") == TEST).join(index, "topic")
@@ -197,7 +203,9 @@ def topic_classification(spark: SparkSession, tables_dir: str,
     }
     out = None
     for name, weights in feature_sets.items():
-        model = TF.naive_bayes_fit(weights, train_docs, index, smoothing)
+        weights = write_table(weights, f"{folder}/weights_{name}")
+        model = write_table(TF.naive_bayes_fit(weights, train_docs, index, smoothing),
+                            f"{folder}/model_{name}")
         pred = TF.naive_bayes_predict(model, weights, test_docs.select("path"))
         scored = pred.join(test_docs.select("path", F.col("index").alias("label")), "path")
         m = M.multiclass_metrics(scored, "label", "prediction")
