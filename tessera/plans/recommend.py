@@ -51,6 +51,13 @@ def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     return RC.recommend_for_users(model, indexed, k)
 
 
+def recommend_users_for_films(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k users with the highest predicted rating for every film."""
+    indexed = RC.IndexedRatings(current(spark, tables_dir))
+    model = RC.fit_als(indexed, RANK, ITERATIONS, REG)
+    return RC.recommend_for_films(model, indexed, k)
+
+
 def recommender_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the train split; score test pairs whose user and film occur in train."""
     split = ratings_split(spark, tables_dir)

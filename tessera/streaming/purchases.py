@@ -158,3 +158,16 @@ def fold_totals(spark: SparkSession, out: str) -> DataFrame:
     latest = updates.groupBy("user").agg(F.max_by(F.struct("purchases", "revenue"), "version").alias("t"))
     return latest.select("user", F.col("t.purchases").cast("bigint").alias("purchases"),
                          F.col("t.revenue").cast(P.MONEY).alias("revenue"))
+
+
+def line_stream(spark: SparkSession, source: str, fmt: str = "text", host: str | None = None,
+                port: int | None = None) -> DataFrame:
+    """Text lines as a stream: new files of a folder, or a TCP socket (``fmt='socket'``)."""
+    if fmt == "socket":
+        return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return spark.readStream.text(source)
+
+
+def typed_purchases(lines: DataFrame) -> DataFrame:
+    """``user, product, price`` from a stream (or table) of ``value`` lines."""
+    return P.parse_purchase_lines(lines.withColumnRenamed("value", "line"))
