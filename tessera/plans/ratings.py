@@ -18,9 +18,14 @@ def checked_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current ratings, computed lazily."""
-    checked = checked_ratings(spark, tables_dir)
-    return R.current_ratings(checked.where(F.col("reason").isNull()))
+    """Current ratings, computed lazily.
+
+    The validity test is written as a range predicate so that it reaches the
+    Parquet scan as a pushed filter.
+    """
+    raw = read_table(spark, tables_dir, "film_ratings").select(
+        "user_id", "film_id", "rating", "rated_at")
+    return R.current_ratings(raw.where(F.col("rating").between(1, 5)))
 
 
 def parse_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

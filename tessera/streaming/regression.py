@@ -8,9 +8,11 @@ Every micro-batch is reduced, inside the executors, to the sufficient
 statistics of each 10-second batch it touches: ``n``, ``X^T X``, ``X^T y``
 and ``y^T y``.  Their size depends on the width and the number of 10-second
 batches, never on the number of examples, and they give both the gradient
-at any weights and the squared error before training, exactly.  Rows are
-salted before the per-batch reduction so a busy 10-second batch is split
-over several tasks; the salted partials are then summed.
+at any weights and the squared error before training, exactly.  A partial
+holding no more examples than the width keeps its rows instead of ``X^T X``
+(fewer numbers, same result).  Rows are salted before the per-batch
+reduction so a busy 10-second batch is split over several tasks; the salted
+partials are then combined.
 
 Statistics and weights are written under the micro-batch's epoch id (a
 replayed epoch overwrites itself).  When a micro-batch touches a 10-second
@@ -36,6 +38,7 @@ STATS_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("n", T.LongType()),
     T.StructField("xtx", T.ArrayType(T.DoubleType())),
+    T.StructField("xs", T.ArrayType(T.DoubleType())),
     T.StructField("xty", T.ArrayType(T.DoubleType())),
     T.StructField("yty", T.DoubleType()),
 ])
@@ -52,10 +55,16 @@ def _add_arrays(acc, v):
 
 
 def sum_statistics(stats: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Add up statistics rows of the same 10-second batch (few rows per batch)."""
+    """Combine statistics rows of the same 10-second batch (at most a few per batch).
+
+    ``X^T X`` parts are added; kept rows are concatenated.
+    """
+    grams = F.collect_list("xtx")
     return stats.groupBy("batch_start").agg(
         F.sum("n").alias("n"),
-        F.reduce(F.collect_list("xtx"), F.array_repeat(F.lit(0.0), width * width), _add_arrays).alias("xtx"),
+        F.when(F.size(grams) > 0,
+               F.reduce(grams, F.array_repeat(F.lit(0.0), width * width), _add_arrays)).alias("xtx"),
+        F.flatten(F.collect_list("xs")).alias("xs"),
         F.reduce(F.collect_list("xty"), F.array_repeat(F.lit(0.0), width), _add_arrays).alias("xty"),
         F.sum("yty").alias("yty"))
 
@@ -69,10 +78,12 @@ def batch_statistics(examples: DataFrame, width: int = WIDTH, salts: int = SALTS
     def reduce_group(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]]).reshape(-1, width)
         y = pdf["label"].to_numpy(dtype=np.float64)
+        few = len(pdf) <= width
         return pd.DataFrame({
             "batch_start": [pdf["batch_start"].iloc[0]],
             "n": [len(pdf)],
-            "xtx": [(x.T @ x).reshape(-1)],
+            "xtx": [None if few else (x.T @ x).reshape(-1)],
+            "xs": [x.reshape(-1) if few else None],
             "xty": [x.T @ y],
             "yty": [float(y @ y)],
         })
@@ -91,14 +102,22 @@ def train(stats_rows, start: dict, steps: dict, width: int = WIDTH):
     out = []
     for row in stats_rows:
         n = int(row["n"])
-        a = np.asarray(row["xtx"], dtype=float).reshape(width, width)
+        a = (np.asarray(row["xtx"], dtype=float).reshape(width, width)
+             if row["xtx"] is not None else None)
+        xs = np.asarray(row["xs"] or [], dtype=float).reshape(-1, width)
         b = np.asarray(row["xty"], dtype=float)
         yy = float(row["yty"])
         for model, step in steps.items():
             w = weights[model]
             with np.errstate(all="ignore"):
-                sse = float(w @ a @ w - 2.0 * (w @ b) + yy)
-                grad = (a @ w - b) / n
+                xw = xs @ w
+                aw = xs.T @ xw
+                waw = float(xw @ xw)
+                if a is not None:
+                    aw = aw + a @ w
+                    waw += float(w @ a @ w)
+                sse = waw - 2.0 * float(w @ b) + yy
+                grad = (aw - b) / n
                 new = w - step * grad
             mse = sse / n if np.isfinite(sse) else None
             out.append((model, row["batch_start"], n, [float(v) for v in new],
