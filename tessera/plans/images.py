@@ -21,7 +21,7 @@ def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every image to 2,500 grey levels; undecodable files go to the quarantine."""
     folder = run_folder(spark, "images")
-    decoded(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    decoded(spark, tables_dir).write.mode("errorifexists").parquet(folder)
     stored = spark.read.parquet(folder)
     return stored.where(F.col("reason").isNull()).select("path", "features")
 
@@ -38,7 +38,7 @@ def image_components(spark: SparkSession, tables_dir: str, k: int = COMPONENTS)
     dec = V.decompose(centred, max(1, min(k, n - 1)))
     reduced = dec.project(centred).select("path", "features")
     folder = run_folder(spark, "image-components")
-    reduced.write.mode("overwrite").parquet(f"{folder}/reduced")
+    reduced.write.mode("errorifexists").parquet(f"{folder}/reduced")
     stored = spark.read.parquet(f"{folder}/reduced")
     write_text(stored, f"{folder}/text",
                F.concat_ws(",", F.col("path"), vector_text(F.col("features"), " ")))

@@ -243,5 +243,5 @@ def export_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``word:v1 v2 ...`` lines of every learned vector; return the lines."""
     folder = run_folder(spark, "word-vectors")
     lines = E.vector_lines(word_vectors(spark, tables_dir))
-    lines.write.mode("overwrite").text(folder)
+    lines.write.mode("errorifexists").text(folder)
     return spark.read.text(folder)

@@ -32,7 +32,7 @@ def parse_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine invalid ratings, write the current ratings, return them."""
     folder = run_folder(spark, "ratings")
     checked = checked_ratings(spark, tables_dir)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     valid = checked.where(F.col("reason").isNull())
     return write_table(R.current_ratings(valid), f"{folder}/current")
 

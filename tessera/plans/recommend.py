@@ -20,7 +20,7 @@ def _fit_saved(spark: SparkSession, indexed: RC.IndexedRatings, rank: int, itera
                folder: str) -> ALSModel:
     """Fit, save and reload the model, so scoring uses the stored copy."""
     model = RC.fit_als(indexed, rank, iterations, REG)
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     return ALSModel.load(f"{folder}/model")
 
 
@@ -28,20 +28,20 @@ def film_recommender(spark: SparkSession, tables_dir: str, probe=(196, 242)) ->
     """Rank-3 ALS on all current ratings; writes model, factor tables and an error report."""
     folder = run_folder(spark, "recommender")
     ratings = current(spark, tables_dir)
-    ratings.write.mode("overwrite").parquet(f"{folder}/ratings")
+    ratings.write.mode("errorifexists").parquet(f"{folder}/ratings")
     ratings = spark.read.parquet(f"{folder}/ratings")
     indexed = RC.IndexedRatings(ratings)
     model = _fit_saved(spark, indexed, RANK, ITERATIONS, folder)
     users, films = RC.factor_tables(model, indexed)
-    users.write.mode("overwrite").parquet(f"{folder}/user_factors")
-    films.write.mode("overwrite").parquet(f"{folder}/film_factors")
+    users.write.mode("errorifexists").parquet(f"{folder}/user_factors")
+    films.write.mode("errorifexists").parquet(f"{folder}/film_factors")
     scored = RC.predict(model, indexed.rows).select("user_id", "film_id", "rating", "prediction")
-    scored.write.mode("overwrite").parquet(f"{folder}/predictions")
+    scored.write.mode("errorifexists").parquet(f"{folder}/predictions")
     scored = spark.read.parquet(f"{folder}/predictions")
     report = regression_metrics(scored.withColumnRenamed("rating", "label"))
     pair = spark.createDataFrame([probe], "user_id long, film_id long")
     probe_pred = RC.predict(model, indexed.index_pairs(pair)).agg(F.max("prediction").alias("probe_prediction"))
-    report.unionByName(probe_pred, allowMissingColumns=True).write.mode("overwrite").parquet(f"{folder}/report")
+    report.unionByName(probe_pred, allowMissingColumns=True).write.mode("errorifexists").parquet(f"{folder}/report")
     return scored
 
 
@@ -94,13 +94,13 @@ def factor_components(spark: SparkSession, tables_dir: str, rank: int = 15, k: i
     indexed = RC.IndexedRatings(current(spark, tables_dir))
     model = RC.fit_als(indexed, rank, 5, REG)
     users, _ = RC.factor_tables(model, indexed)
-    users.write.mode("overwrite").parquet(f"{folder}/user_factors")
+    users.write.mode("errorifexists").parquet(f"{folder}/user_factors")
     users = spark.read.parquet(f"{folder}/user_factors")
     dec = V.decompose(users, k)
-    dec.project(users).write.mode("overwrite").parquet(f"{folder}/projected")
+    dec.project(users).write.mode("errorifexists").parquet(f"{folder}/projected")
     loadings = V.loading_table(spark, dec.components)
     matrix = loadings.groupBy("feature").pivot("component", list(range(1, dec.k + 1))).agg(F.first("loading"))
-    matrix.orderBy("feature").drop("feature").coalesce(1).write.mode("overwrite").csv(f"{folder}/components")
+    matrix.orderBy("feature").drop("feature").coalesce(1).write.mode("errorifexists").csv(f"{folder}/components")
     sigma = dec.singular_values()
     rows = [(c + 1, float(sigma[c]), [float(v) for v in dec.components[:, c]]) for c in range(dec.k)]
     return spark.createDataFrame(rows, "component int, sigma double, loadings array<double>")

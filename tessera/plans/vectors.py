@@ -29,8 +29,8 @@ def parse_keyed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse and check the vector lines; write the id list and quarantine; return the rows."""
     rows, quarantine, _ = keyed(spark, tables_dir)
     folder = run_folder(spark, "keyed-vectors")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    rows.write.mode("errorifexists").parquet(f"{folder}/rows")
     stored = spark.read.parquet(f"{folder}/rows")
     write_id_list(stored, f"{folder}/ids")
     return stored
@@ -88,18 +88,18 @@ def reduce_and_cluster(spark: SparkSession, input_dir: str, model_path: str,
              .withColumnRenamed("value", "line"))
     rows, quarantine, _ = V.keyed_vectors(lines)
     out = output_root or run_folder(spark, "reduce-and-cluster")
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     write_id_list(stored, f"{out}/ids")
     centred = V.center(stored)
     dec = V.decompose(centred, k_svd)
     projected = dec.project(centred).select("key", "id", "features")
-    projected.write.mode("overwrite").parquet(f"{out}/projected")
+    projected.write.mode("errorifexists").parquet(f"{out}/projected")
     projected = spark.read.parquet(f"{out}/projected")
     write_text(projected, stamped(f"{out}/projection-"),
                F.concat_ws(",", F.col("key"), F.col("id").cast("string"),
                            vector_text(F.col("features"), "|")))
     model, assigned = V.kmeans(projected, k_clusters)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return assigned.select("key", "id", "features", "cluster")

@@ -86,7 +86,7 @@ def sql_view(df: DataFrame, name: str, sql: str) -> DataFrame:
 
 def save_tokens(docs: DataFrame, folder: str) -> None:
     """Store tokenised documents (``array<string>`` column) for later jobs."""
-    docs.write.mode("overwrite").parquet(folder)
+    docs.write.mode("errorifexists").parquet(folder)
 
 
 def load_tokens(spark: SparkSession, folder: str) -> DataFrame:

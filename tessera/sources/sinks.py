@@ -1,4 +1,9 @@
-"""Writing tables, quarantines, text exports and models."""
+"""Writing tables, quarantines, text exports and models.
+
+Writers never replace an existing folder: a job writes into a new folder of
+its own run (see ``tessera.session.run_folder``), and a path that already
+exists is an error.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +22,7 @@ def write_checked(parsed: DataFrame, folder: str, reason: str = "reason") -> Non
     quarantine; readers prune to the partition they need.
     """
     (parsed.withColumn(STATUS, F.when(F.col(reason).isNull(), "valid").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy(STATUS).parquet(folder))
+     .write.mode("errorifexists").partitionBy(STATUS).parquet(folder))
 
 
 def read_status(spark: SparkSession, folder: str, status: str) -> DataFrame:
@@ -27,7 +32,7 @@ def read_status(spark: SparkSession, folder: str, status: str) -> DataFrame:
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table and return it read back (lineage cut)."""
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
@@ -48,7 +53,7 @@ def write_text(df: DataFrame, folder: str, value: Column | None = None,
     lines = df.select((value if value is not None else F.col(df.columns[0])).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
-    writer = lines.write.mode("overwrite")
+    writer = lines.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(folder)
