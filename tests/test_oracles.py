@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tessera.plans import examples, numeric_rows, pages, posts, purchases, ratings, rentals, vectors
+from tessera.plans import examples, numeric_rows, pages, posts, purchases, ratings, rentals, streams, vectors
 from tests.oracle import assert_same, duck_rows, read_sql
 
 QUERIES = {
@@ -48,6 +48,11 @@ QUERIES = {
     "topic_classification": posts.topic_classification,
     "parse_keyed_vectors": vectors.parse_keyed_vectors,
     "matrix_shape": vectors.matrix_shape,
+    "center_vectors": vectors.center_vectors,
+    "sample_documents": posts.sample_documents,
+    "stream_batch_summary": streams.stream_batch_summary,
+    "stream_user_totals": streams.stream_user_totals,
+    "stream_purchase_preview": streams.stream_purchase_preview,
 }
 
 
@@ -72,3 +77,17 @@ def test_every_sql_file_is_checked():
                            "tessera", "plans")
     names = {f[:-4] for f in os.listdir(sql_dir) if f.endswith(".sql")}
     assert names <= set(QUERIES)
+
+
+def test_approx_hourly_buyers_within_five_percent(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    approx = {r["hour"]: r for r in purchases.approx_hourly_buyers(spark, tables).collect()}
+    exact = duck_rows(tables, "WITH valid AS (" + read_sql("parse_purchases").split("WITH valid AS (", 1)[1]
+                      .rsplit("SELECT seq, received_at", 1)[0]
+                      + "SELECT date_trunc('hour', received_at) AS hour, count(*) AS n, count(DISTINCT \"user\") AS u "
+                      "FROM valid GROUP BY 1")
+    assert len(approx) == len(exact)
+    for hour, n, users in exact:
+        row = approx[hour]
+        assert row["purchases"] == n
+        assert abs(row["approx_users"] - users) <= 0.05 * users
