@@ -24,10 +24,12 @@ def regression_metrics(scored: DataFrame, prediction: str = "prediction",
 
 
 def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label",
-                   threshold: float = 0.5) -> DataFrame:
+                   threshold: float = 0.5, pr_start: str = "first_precision") -> DataFrame:
     """ROC area (ties count half), PR area (trapezoids from recall 0) and accuracy.
 
-    With one class only, both areas are null.
+    The PR curve starts at recall 0 with the first precision; ``pr_start='one'``
+    starts it at precision 1 instead, as older releases of Spark did.  With one
+    class only, both areas are null.
     """
     y = F.col(label)
     by_score = (scored.groupBy(score)
@@ -42,7 +44,8 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     precision = tp / (tp + fp)
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
-    prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
+    first = precision if pr_start == "first_precision" else F.lit(1.0)
+    prev_precision = F.when(prev_tp + prev_fp == 0, first).otherwise(prev_tp / (prev_tp + prev_fp))
     parts = cum.agg(
         F.sum(F.col("pos") * (F.lit(0.0) - fp + F.col("neg") * 0.5)).alias("roc_part"),
         F.sum(F.col("pos") * (precision + prev_precision) / 2.0).alias("pr_part"),

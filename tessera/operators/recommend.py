@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 from tessera.operators.numbering import dense_index
 
 
+INT_MAX = 2**31 - 1
+
+
 class IndexedRatings:
-    """Ratings with dense ``u``/``f`` indices and the two id dictionaries."""
+    """Ratings with int ``u``/``f`` ids for ALS and the two id dictionaries.
+
+    One aggregate checks the id ranges: ids that already fit a non-negative
+    int are used as they are; otherwise they are mapped to dense indices by
+    a distributed numbering.
+    """
 
     def __init__(self, ratings: DataFrame):
-        self.users = dense_index(ratings, "user_id", "u")
-        self.films = dense_index(ratings, "film_id", "f")
+        bounds = ratings.agg(F.min("user_id").alias("u0"), F.max("user_id").alias("u1"),
+                             F.min("film_id").alias("f0"), F.max("film_id").alias("f1")).first()
+        self.users = self._ids(ratings, "user_id", "u", bounds["u0"], bounds["u1"])
+        self.films = self._ids(ratings, "film_id", "f", bounds["f0"], bounds["f1"])
         self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
 
+    @staticmethod
+    def _ids(ratings: DataFrame, col: str, name: str, low, high) -> DataFrame:
+        if low is not None and low >= 0 and high <= INT_MAX:
+            return ratings.select(col).distinct().select(col, F.col(col).cast("int").alias(name))
+        return dense_index(ratings, col, name)
+
     def index_pairs(self, pairs: DataFrame) -> DataFrame:
         """Pairs whose user and film are both known get their indices; others drop."""
         return pairs.join(self.users, "user_id").join(self.films, "film_id")

@@ -174,14 +174,15 @@ def loading_table(spark, components: np.ndarray) -> DataFrame:
 
 def kmeans(df: DataFrame, k: int, iterations: int = 50, seed: int = 42,
            features: str = "features"):
-    """Euclidean k-means with k clamped to the number of distinct rows.
+    """Euclidean k-means; with fewer distinct rows than k, fewer clusters.
 
+    MLlib's k-means|| initialisation returns at most as many centres as there
+    are distinct rows, so no separate distinct count (a full shuffle) is run.
     Returns ``(model, assigned)``, where ``assigned`` adds ``cluster`` and
     ``distance`` (to its centre).  The centres table has at most k rows, a
     bound set by the parameter, and is broadcast for the distance.
     """
-    distinct = df.select(features).distinct().count()
-    k = max(1, min(k, distinct))
+    k = max(1, k)
     vec = to_vector(df, features)
     # KMeans persists its input for the iterations and releases it afterwards.
     model = KMeans(k=k, maxIter=iterations, seed=seed, featuresCol="vec",
@@ -196,3 +197,24 @@ def kmeans(df: DataFrame, k: int, iterations: int = 50, seed: int = 42,
            .join(F.broadcast(centre_df), "cluster")
            .withColumn("distance", F.sqrt(sq)).drop("centre"))
     return model, out
+
+
+def clustering_cost(df: DataFrame, centres: list, features: str = "features") -> float:
+    """Sum over rows of the squared distance to the nearest of the given centres.
+
+    The centres (k of them, a parameter-sized list) are literals; distances
+    are plain arithmetic over the vector's positions, the minimum over k is
+    ``least``, then one global sum.  Unlike a model's training cost, this is
+    measured at exactly the centres given.
+    """
+    x = F.col(features)
+    dists = []
+    for c in centres:
+        terms = [(x[i] - F.lit(float(v))) * (x[i] - F.lit(float(v))) for i, v in enumerate(c)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        dists.append(total)
+    nearest = F.least(*dists) if len(dists) > 1 else dists[0]
+    value = df.agg(F.sum(nearest).alias("wcss")).first()["wcss"]
+    return float(value or 0.0)

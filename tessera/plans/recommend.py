@@ -78,8 +78,8 @@ def film_factor_elbow(spark: SparkSession, tables_dir: str, ks=(2, 3, 5, 10, 20)
     films = films.cache()
     rows = []
     for k in ks:
-        fit, assigned = V.kmeans(films, k)
-        rows.append((int(k), float(fit.summary.trainingCost)))
+        fit, _ = V.kmeans(films, k)
+        rows.append((int(k), V.clustering_cost(films, fit.clusterCenters())))
     films.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 

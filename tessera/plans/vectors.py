@@ -77,12 +77,14 @@ def kmeans_vectors(spark: SparkSession, tables_dir: str, k: int = CLUSTERS) -> D
 
 def reduce_and_cluster(spark: SparkSession, input_dir: str, model_path: str,
                        k_svd: int = SVD_K, k_clusters: int = CLUSTERS,
-                       output_root: str | None = None) -> DataFrame:
+                       output_root: str | None = None, center: bool = True) -> DataFrame:
     """The cluster batch job on a folder of keyed-vector text files.
 
     Every file of ``input_dir`` (compressed or not) is one data set.  Writes
     the id list as one text file, the projections as text in a time-stamped
-    folder, and the k-means model to ``model_path``.
+    folder, and the k-means model to ``model_path``.  The basis always comes
+    from centred rows; ``center=False`` projects the rows as read, which only
+    shifts every projection by the same vector.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(input_dir)
              .withColumnRenamed("value", "line"))
@@ -94,7 +96,7 @@ def reduce_and_cluster(spark: SparkSession, input_dir: str, model_path: str,
     write_id_list(stored, f"{out}/ids")
     centred = V.center(stored)
     dec = V.decompose(centred, k_svd)
-    projected = dec.project(centred).select("key", "id", "features")
+    projected = dec.project(centred if center else stored).select("key", "id", "features")
     projected.write.mode("errorifexists").parquet(f"{out}/projected")
     projected = spark.read.parquet(f"{out}/projected")
     write_text(projected, stamped(f"{out}/projection-"),

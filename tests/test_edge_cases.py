@@ -230,3 +230,19 @@ def test_multiclass_metrics(spark):
 def test_batch_start_is_ten_second_floor(spark):
     df = spark.createDataFrame([(datetime(2026, 5, 4, 8, 0, 19, 999999),)], "t timestamp")
     assert df.select(P.batch_start(F.col("t")).alias("b")).first()["b"] == datetime(2026, 5, 4, 8, 0, 10)
+
+
+def test_old_pr_convention_and_row_helpers(spark):
+    from tessera.operators.rows import preview, top_rows
+    rows = [(1.0, 1)] * 3 + [(1.0, 0)] + [(0.0, 1)] * 2 + [(0.0, 0)] * 4
+    scored = spark.createDataFrame(rows, "score double, label int")
+    assert abs(M.binary_metrics(scored, pr_start="one").first()["pr_auc"] - 0.775) < 1e-12
+    df = spark.createDataFrame([(1, 2.0), (3, 1.0), (3, 0.5), (2, 9.0)], "a int, b double")
+    assert [tuple(r) for r in top_rows(df, ["a", "b"], 2).collect()] == [(3, 1.0), (3, 0.5)]
+    assert [r["a"] for r in preview(df, "a", 2).collect()] == [1, 2]
+
+
+def test_clustering_cost_is_the_nearest_centre_sum(spark):
+    df = spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],), ([10.0, 10.0],)], "features array<double>")
+    cost = V.clustering_cost(df, [[0.0, 0.0], [10.0, 11.0]])
+    assert abs(cost - (0.0 + 1.0 + 1.0)) < 1e-12

@@ -200,3 +200,17 @@ def test_recommender_laws(spark, small_dir):
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
     err = recommend.recommender_error(spark, small_dir).first()
     assert np.isfinite(err["mse"]) and abs(err["rmse"] - np.sqrt(err["mse"])) < 1e-12
+
+
+def test_als_ids_beyond_32_bits_map_back(spark):
+    from tessera.operators import recommend as RC
+    big = 2**40
+    rows = [(big + u, 3 * big + f, float(1 + (u * f) % 5)) for u in range(6) for f in range(5)]
+    ratings = spark.createDataFrame(rows, "user_id long, film_id long, rating double")
+    indexed = RC.IndexedRatings(ratings)
+    model = RC.fit_als(indexed, 2, 3)
+    scored = RC.predict(model, indexed.rows).collect()
+    assert {(r["user_id"], r["film_id"]) for r in scored} == {(u, f) for u, f, _ in rows}
+    recs = RC.recommend_for_users(model, indexed, 2).collect()
+    assert {r["user_id"] for r in recs} == {big + u for u in range(6)}
+    assert all(r["film_id"] >= 3 * big for r in recs)
