@@ -82,27 +82,32 @@ def purchase_summary(purchases: DataFrame, keys: list[str] | None = None,
 
     Without keys the result is one row, also for no purchases.  ``groups``
     (one column per key) lists groups that must appear even without a valid
-    purchase.  The two aggregates are stacked with a union and folded by one
-    more aggregate, so no join is needed.
+    purchase.  One linear plan: the purchases are aggregated to (user,
+    product) pairs, one rollup over the pairs gives both the per-product rows
+    and the group totals, and one fold picks the totals and the best seller
+    (most purchases, ties to the smallest product).  No branch is computed
+    twice and no join is needed.
     """
     keys = keys or []
-    totals = purchases.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("user").alias("users"),
-        F.sum("price").alias("revenue"))
-    top = _top_product(product_popularity(purchases, keys), keys)
-    parts = [totals, top]
+    pairs = purchases.groupBy(*keys, "user", "product").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"))
+    rolled = (pairs.rollup(*keys, "product")
+              .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"),
+                   F.count_distinct("user").alias("users"), F.grouping_id().alias("level"))
+              .where(F.col("level") <= 1))
     if groups is not None:
-        parts.append(groups.select(*keys).distinct())
-    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    for extra in parts[2:]:
-        stacked = stacked.unionByName(extra, allowMissingColumns=True)
-    folded = stacked.groupBy(*keys).agg(
-        F.max("purchases").alias("purchases"),
-        F.max("users").alias("users"),
-        F.max("revenue").alias("revenue"),
-        F.max("top_product").alias("top_product"),
-        F.max("top_n").alias("top_n"))
+        rolled = rolled.unionByName(groups.select(*keys).distinct(), allowMissingColumns=True)
+    is_product = F.col("level") == 0
+    is_total = F.col("level") == 1
+    # Product rows order by (-n, product); other rows never win (n >= 1 for products).
+    order = F.when(is_product, F.struct((-F.col("n")).alias("a"), F.col("product").alias("b"))) \
+        .otherwise(F.struct(F.lit(1).cast("bigint").alias("a"), F.lit(None).cast("string").alias("b")))
+    folded = rolled.groupBy(*keys).agg(
+        F.max(F.when(is_total, F.col("n"))).alias("purchases"),
+        F.max(F.when(is_total, F.col("users"))).alias("users"),
+        F.max(F.when(is_total, F.col("revenue"))).alias("revenue"),
+        F.min_by(F.when(is_product, F.col("product")), order).alias("top_product"),
+        F.max(F.when(is_product, F.col("n"))).alias("top_n"))
     return folded.select(
         *keys,
         F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
