@@ -140,10 +140,22 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TF.idf_weights(train_tf, _train_count(spark, tables_dir))
 
 
+def _probe_posts(tok: DataFrame, weights: DataFrame, per_topic: int) -> DataFrame:
+    """Per topic, the training posts with the smallest paths among those with weights."""
+    with_rows = weights.select("path").distinct()
+    candidates = (tok.where(F.col("split") == TRAIN).select("path", "topic")
+                  .join(with_rows, "path", "left_semi"))
+    return TF.first_per_group(candidates, "topic", "path", per_topic)
+
+
 def _weights(tok: DataFrame, n_train: int) -> DataFrame:
-    tf = TF.hashing_tf(tok)
-    train_paths = tok.where(F.col("split") == TRAIN).select("path")
-    idf = TF.idf_weights(tf.join(train_paths, "path", "left_semi"), n_train)
+    """TF-IDF of all posts with IDF from the training posts.
+
+    The term counts carry the split, so the IDF is a filter on the same
+    counts (one tokenisation, one reused exchange).
+    """
+    tf = TF.hashing_tf(tok, carry=("split",))
+    idf = TF.idf_weights(tf, n_train, fitted_on=F.col("split") == TRAIN)
     return TF.tf_idf(tf, idf, n_train)
 
 
@@ -152,13 +164,10 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_similarity(spark: SparkSession, tables_dir: str, per_topic: int = 2) -> DataFrame:
+    """Cosine of TF-IDF vectors for pairs of probe posts (the first training posts per topic)."""
     tok = tokenized(spark, tables_dir)
     weights = _weights(tok, _train_count(spark, tables_dir))
-    with_rows = weights.select("path").distinct()
-    candidates = (tok.where(F.col("split") == TRAIN).select("path", "topic")
-                  .join(with_rows, "path", "left_semi"))
-    probes = TF.first_per_group(candidates, "topic", "path", per_topic)
-    return TF.cosine_pairs(weights, probes)
+    return TF.cosine_pairs(weights, _probe_posts(tok, weights, per_topic))
 
 
 def topic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
