@@ -214,3 +214,32 @@ def test_als_ids_beyond_32_bits_map_back(spark):
     recs = RC.recommend_for_users(model, indexed, 2).collect()
     assert {r["user_id"] for r in recs} == {big + u for u in range(6)}
     assert all(r["film_id"] >= 3 * big for r in recs)
+
+
+def test_elbow_and_kmeans_laws(spark, small_dir):
+    from tessera.operators import recommend as RC
+    from tessera.plans.ratings import current
+    elbow = {r["k"]: r["wcss"] for r in recommend.film_factor_elbow(spark, small_dir).collect()}
+    assert sorted(elbow) == [2, 3, 5, 10, 20]
+    indexed = RC.IndexedRatings(current(spark, small_dir))
+    _, films = RC.factor_tables(RC.fit_als(indexed, 5, 10), indexed)
+    x = np.array([r["features"] for r in films.collect()])
+    spread = float(((x - x.mean(axis=0)) ** 2).sum())
+    assert all(0.0 <= v <= spread * (1 + 1e-9) for v in elbow.values())
+    model, assigned = V.kmeans(films, 4)
+    centres = np.array(model.clusterCenters())
+    for r in assigned.collect():
+        d = np.sqrt(((centres - np.array(r["features"])) ** 2).sum(axis=1))
+        assert r["cluster"] == int(np.argmin(d)) or abs(d[r["cluster"]] - d.min()) < 1e-9
+        assert abs(r["distance"] - d[r["cluster"]]) < 1e-9
+
+
+def test_recommendation_scores_are_model_predictions(spark, small_dir):
+    from tessera.operators import recommend as RC
+    from tessera.plans.ratings import current
+    indexed = RC.IndexedRatings(current(spark, small_dir))
+    model = RC.fit_als(indexed, 3, 5)
+    recs = RC.recommend_for_users(model, indexed, 3)
+    pairs = indexed.index_pairs(recs.select("user_id", "film_id", "score"))
+    scored = RC.predict(model, pairs).collect()
+    assert scored and all(abs(r["score"] - r["prediction"]) < 1e-4 for r in scored)

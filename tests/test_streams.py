@@ -18,7 +18,10 @@ T0 = datetime(2026, 5, 4, 8, 0, 0)
 def write_batch(folder, name, rows, columns):
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, name)
-    pd.DataFrame(rows, columns=columns).to_parquet(path, index=False, coerce_timestamps="us")
+    frame = pd.DataFrame(rows, columns=columns)
+    if not rows:
+        frame = frame.astype({"seq": "int64", "received_at": "datetime64[us]", "line": "object"})
+    frame.to_parquet(path, index=False, coerce_timestamps="us")
     # Increasing modification times keep the file order of the stream.
     stamp = time.time() + len(os.listdir(folder))
     os.utime(path, (stamp, stamp))
@@ -38,6 +41,8 @@ def purchase_files(folder):
         (5, T0 + timedelta(seconds=25), "bad line"),
         (6, T0 + timedelta(seconds=31), "dee,Cover,1.00"),
     ], cols)
+    # An empty micro-batch.
+    write_batch(folder, "c.parquet", [], cols)
 
 
 def batch_reference(spark, folder):
