@@ -170,6 +170,17 @@ def document_similarity(spark: SparkSession, tables_dir: str, per_topic: int = 2
     return TF.cosine_pairs(weights, _probe_posts(tok, weights, per_topic))
 
 
+def similarity_by_relation(spark: SparkSession, tables_dir: str, per_topic: int = 2) -> DataFrame:
+    """Mean, minimum and maximum cosine of probe pairs within one topic and across topics.
+
+    A planted topic structure shows as a higher mean within topics.
+    """
+    pairs = document_similarity(spark, tables_dir, per_topic)
+    return pairs.groupBy("same_topic").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("cosine").alias("mean_cosine"),
+        F.min("cosine").alias("min_cosine"), F.max("cosine").alias("max_cosine"))
+
+
 def topic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_index(train_posts(spark, tables_dir), "topic")
 

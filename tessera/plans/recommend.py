@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import recommend as RC
 from tessera.operators import vectors as V
 from tessera.operators.metrics import regression_metrics
+from tessera.operators.rows import top_rows
 from tessera.plans.ratings import current, ratings_split
 from tessera.session import run_folder
 
@@ -44,6 +45,14 @@ def film_recommender(spark: SparkSession, tables_dir: str, probe=(196, 242)) ->
     return scored
 
 
+def top_prediction_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k largest (prediction, rating) pairs of the recommender, with their keys."""
+    indexed = RC.IndexedRatings(current(spark, tables_dir))
+    model = RC.fit_als(indexed, RANK, ITERATIONS, REG)
+    scored = RC.predict(model, indexed.rows).select("user_id", "film_id", "prediction", "rating")
+    return top_rows(scored, ["prediction", "rating", "user_id", "film_id"], k)
+
+
 def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     indexed = RC.IndexedRatings(current(spark, tables_dir))
     model = RC.fit_als(indexed, RANK, ITERATIONS, REG)

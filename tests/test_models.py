@@ -243,3 +243,11 @@ def test_recommendation_scores_are_model_predictions(spark, small_dir):
     pairs = indexed.index_pairs(recs.select("user_id", "film_id", "score"))
     scored = RC.predict(model, pairs).collect()
     assert scored and all(abs(r["score"] - r["prediction"]) < 1e-4 for r in scored)
+
+
+def test_posts_are_more_alike_within_a_topic(spark, data_root):
+    from tessera.plans import posts
+    import os
+    rows = {r["same_topic"]: r for r in posts.similarity_by_relation(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert rows[True]["mean_cosine"] > rows[False]["mean_cosine"]
+    assert all(0.0 <= r["min_cosine"] <= r["max_cosine"] <= 1.0 + 1e-12 for r in rows.values())

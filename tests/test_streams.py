@@ -45,7 +45,7 @@ def purchase_files(folder):
     write_batch(folder, "c.parquet", [], cols)
 
 
-def batch_reference(spark, folder):
+def batch_expected(spark, folder):
     rows = spark.read.parquet(folder).dropDuplicates(["seq"])
     parsed = P.parse_purchase_lines(rows).withColumn("batch_start", P.batch_start(F.col("received_at")))
     return P.purchase_summary(P.valid_purchases(parsed).withColumn(
@@ -60,7 +60,7 @@ def test_batch_summary_stream_equals_batch(spark, tmp_path):
     stream = SP.checked_stream(SP.feed_stream(spark, src, max_files_per_trigger=1))
     SP.run_batches(stream, SP.summary_handler(out), ckpt)
     got = sorted(tuple(r) for r in SP.fold_summaries(spark, out).collect())
-    want = sorted(tuple(r) for r in batch_reference(spark, src).collect())
+    want = sorted(tuple(r) for r in batch_expected(spark, src).collect())
     assert got == want
     by_start = {r[0]: r for r in got}
     assert by_start[T0][1:3] == (3, 3)
