@@ -20,8 +20,8 @@ def keyed(spark: SparkSession, tables_dir: str):
 
 
 def write_id_list(rows: DataFrame, folder: str) -> None:
-    """``key,id`` lines as one text file, for tools that map ids back to keys."""
-    write_text(rows.orderBy("id", "key"), folder,
+    """``key,id`` lines as one text file, for tools that map ids back to keys (unordered)."""
+    write_text(rows, folder,
                F.concat_ws(",", F.col("key"), F.col("id").cast("string")), single_file=True)
 
 

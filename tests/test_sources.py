@@ -61,3 +61,11 @@ def test_token_store_round_trip(spark, tmp_path):
     S.save_tokens(docs, str(tmp_path / "tokens"))
     back = {r["path"]: r["tokens"] for r in S.load_tokens(spark, str(tmp_path / "tokens")).collect()}
     assert back == {"a": ["x", "y", "x"], "b": []}
+
+
+def test_command_line_runs_a_job(spark, tmp_path, small_dir):
+    from tessera import cli
+    assert "purchase_summary" in cli.jobs() and "reduce_and_cluster" not in cli.jobs()
+    out = str(tmp_path / "summary")
+    cli.main(["run", "purchase_summary", small_dir, out])
+    assert spark.read.parquet(out).count() == 1
