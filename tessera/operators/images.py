@@ -49,15 +49,23 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
         elif kind == 2:
             cur = (line + prev) % 256
         elif kind in (3, 4):
-            cur = line.copy()
-            for i in range(stride):
-                left = int(cur[i - bpp]) if i >= bpp else 0
-                up = int(prev[i])
+            # Sequential along the row: one pixel (all its channels) per step.
+            cur = line.reshape(width, bpp).copy()
+            up_row = prev.reshape(width, bpp)
+            left = np.zeros(bpp, dtype=np.int64)
+            up_left = np.zeros(bpp, dtype=np.int64)
+            for i in range(width):
+                up = up_row[i]
                 if kind == 3:
-                    cur[i] = (cur[i] + ((left + up) >> 1)) & 0xFF
+                    pred = (left + up) >> 1
                 else:
-                    up_left = int(prev[i - bpp]) if i >= bpp else 0
-                    cur[i] = (cur[i] + _paeth(left, up, up_left)) & 0xFF
+                    p = left + up - up_left
+                    pa_, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - up_left)
+                    pred = np.where((pa_ <= pb) & (pa_ <= pc), left, np.where(pb <= pc, up, up_left))
+                cur[i] = (cur[i] + pred) & 0xFF
+                left = cur[i]
+                up_left = up
+            cur = cur.reshape(-1)
         else:
             raise DecodeError(f"unknown filter {kind}")
         out[r] = cur
