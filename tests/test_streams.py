@@ -148,3 +148,15 @@ def test_online_regression_equals_sequential_numpy(spark, tmp_path):
                 assert np.allclose(mine[s]["weights"], w, rtol=1e-7, atol=1e-7)
             if np.isfinite(mse) and mse < 1e300:
                 assert abs(mine[s]["mse_before"] - mse) <= 1e-6 * max(1.0, mse)
+
+
+def test_replayed_batch_id_replaces_its_output(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, T0, "ann,Cover,1.00"), (2, T0, "bob,Case,2.50")],
+                                 "seq long, received_at timestamp, line string")
+    batch = P.parse_purchase_lines(rows).withColumn("batch_start", P.batch_start(F.col("received_at")))
+    handle = SP.summary_handler(out)
+    handle(batch, 0)
+    handle(batch, 0)
+    got = SP.fold_summaries(spark, out).collect()
+    assert [(r["purchases"], str(r["revenue"])) for r in got] == [(2, "3.50")]
