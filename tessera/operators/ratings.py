@@ -94,11 +94,15 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
 
 
 def k_fold(ratings: DataFrame, k: int = 5, order: list[str] | None = None) -> DataFrame:
-    """Contiguous folds 1..k in ``order``; the first N mod k folds get one extra row."""
+    """Contiguous folds 1..k in ``order``; the first N mod k folds get one extra row.
+
+    N is the largest row number, read from the checkpointed numbering rather
+    than by recomputing the input.
+    """
     order = order or ["user_id", "film_id"]
-    n = ratings.count()
-    q, m = divmod(n, k)
     numbered = global_row_number(ratings, order, name="_rn")
+    n = numbered.agg(F.max("_rn").alias("n")).first()["n"] or 0
+    q, m = divmod(n, k)
     r = F.col("_rn") - 1
     big = F.lit((q + 1) * m)
     fold = F.when(r < big, F.floor(r / F.lit(q + 1)) + 1)

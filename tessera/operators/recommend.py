@@ -20,23 +20,27 @@ INT_MAX = 2**31 - 1
 class IndexedRatings:
     """Ratings with int ``u``/``f`` ids for ALS and the two id dictionaries.
 
-    One aggregate checks the id ranges: ids that already fit a non-negative
-    int are used as they are; otherwise they are mapped to dense indices by
-    a distributed numbering.
+    One aggregate checks the id ranges.  Ids that already fit a non-negative
+    int are used as they are (a cast each way, no join); otherwise they are
+    mapped to dense indices by a distributed numbering and joined back.
     """
 
     def __init__(self, ratings: DataFrame):
         bounds = ratings.agg(F.min("user_id").alias("u0"), F.max("user_id").alias("u1"),
                              F.min("film_id").alias("f0"), F.max("film_id").alias("f1")).first()
-        self.users = self._ids(ratings, "user_id", "u", bounds["u0"], bounds["u1"])
-        self.films = self._ids(ratings, "film_id", "f", bounds["f0"], bounds["f1"])
-        self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
-
-    @staticmethod
-    def _ids(ratings: DataFrame, col: str, name: str, low, high) -> DataFrame:
-        if low is not None and low >= 0 and high <= INT_MAX:
-            return ratings.select(col).distinct().select(col, F.col(col).cast("int").alias(name))
-        return dense_index(ratings, col, name)
+        self.direct = all(b is not None for b in bounds) and bounds["u0"] >= 0 and bounds["f0"] >= 0 \
+            and bounds["u1"] <= INT_MAX and bounds["f1"] <= INT_MAX
+        if self.direct:
+            self.users = ratings.select("user_id").distinct().select(
+                "user_id", F.col("user_id").cast("int").alias("u"))
+            self.films = ratings.select("film_id").distinct().select(
+                "film_id", F.col("film_id").cast("int").alias("f"))
+            self.rows = ratings.withColumn("u", F.col("user_id").cast("int")).withColumn(
+                "f", F.col("film_id").cast("int"))
+        else:
+            self.users = dense_index(ratings, "user_id", "u")
+            self.films = dense_index(ratings, "film_id", "f")
+            self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
 
     def index_pairs(self, pairs: DataFrame) -> DataFrame:
         """Pairs whose user and film are both known get their indices; others drop."""
@@ -56,19 +60,29 @@ def predict(model: ALSModel, indexed_pairs: DataFrame) -> DataFrame:
 
 
 def factor_tables(model: ALSModel, indexed: IndexedRatings) -> tuple[DataFrame, DataFrame]:
-    users = (model.userFactors.join(indexed.users, F.col("id") == F.col("u"))
-             .select("user_id", F.col("features").cast("array<double>").alias("features")))
-    films = (model.itemFactors.join(indexed.films, F.col("id") == F.col("f"))
-             .select("film_id", F.col("features").cast("array<double>").alias("features")))
+    feats = F.col("features").cast("array<double>").alias("features")
+    if indexed.direct:
+        users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), feats)
+        films = model.itemFactors.select(F.col("id").cast("long").alias("film_id"), feats)
+        return users, films
+    users = (model.userFactors.join(indexed.users, F.col("id") == F.col("u")).select("user_id", feats))
+    films = (model.itemFactors.join(indexed.films, F.col("id") == F.col("f")).select("film_id", feats))
     return users, films
 
 
+def _map_back(frame: DataFrame, indexed: IndexedRatings, u: str, f: str) -> DataFrame:
+    if indexed.direct:
+        return frame.withColumn("user_id", F.col(u).cast("long")).withColumn("film_id", F.col(f).cast("long"))
+    return (frame.join(indexed.users, F.col(u) == indexed.users["u"])
+            .join(indexed.films, F.col(f) == indexed.films["f"]))
+
+
 def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3) -> DataFrame:
     """The k highest predicted films per user (per-user top-k inside the JVM)."""
     recs = model.recommendForAllUsers(k)
-    exploded = recs.select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    return (exploded.join(indexed.users, "u")
-            .join(indexed.films, F.col("rec.f") == F.col("f"))
+    exploded = recs.select(F.col("u").alias("_u"), F.posexplode("recommendations").alias("pos", "rec"))
+    flat = exploded.select("_u", F.col("rec.f").alias("_f"), "pos", "rec")
+    return (_map_back(flat, indexed, "_u", "_f")
             .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), "film_id",
                     F.col("rec.rating").cast("double").alias("score")))
 
@@ -76,8 +90,8 @@ def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3) ->
 def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3) -> DataFrame:
     """The k users with the highest predicted rating for every film."""
     recs = model.recommendForAllItems(k)
-    exploded = recs.select("f", F.posexplode("recommendations").alias("pos", "rec"))
-    return (exploded.join(indexed.films, "f")
-            .join(indexed.users, F.col("rec.u") == F.col("u"))
+    exploded = recs.select(F.col("f").alias("_f"), F.posexplode("recommendations").alias("pos", "rec"))
+    flat = exploded.select("_f", F.col("rec.u").alias("_u"), "pos", "rec")
+    return (_map_back(flat, indexed, "_u", "_f")
             .select("film_id", (F.col("pos") + 1).cast("int").alias("rank"), "user_id",
                     F.col("rec.rating").cast("double").alias("score")))
