@@ -139,13 +139,18 @@ def regression_handler(spark: SparkSession, out: str, steps: dict, width: int =
 
     def handle(batch: DataFrame, epoch: int) -> None:
         stats_path = f"{out}/stats/epoch={epoch}"
-        batch_statistics(batch, width, salts).write.mode("overwrite").parquet(stats_path)
-        touched = spark.read.parquet(stats_path).agg(F.min("batch_start").alias("t")).first()["t"]
+        # Partitioned by hour, so a replay reads only the hours it needs.
+        (batch_statistics(batch, width, salts).withColumn("hour", F.date_trunc("hour", "batch_start"))
+         .write.mode("overwrite").partitionBy("hour").parquet(stats_path))
+        stored = T.StructType(STATS_SCHEMA.fields + [T.StructField("hour", T.TimestampType())])
+        touched = (spark.read.schema(stored).parquet(stats_path)
+                   .agg(F.min("batch_start").alias("t")).first()["t"])
         if touched is None:
             return
-        all_stats = spark.read.parquet(f"{out}/stats").drop("epoch")
-        replay = sum_statistics(all_stats.where(F.col("batch_start") >= F.lit(touched)),
-                                width).orderBy("batch_start")
+        all_stats = spark.read.schema(stored.add("epoch", T.LongType())).parquet(f"{out}/stats")
+        recent = all_stats.where((F.col("hour") >= F.date_trunc("hour", F.lit(touched)))
+                                 & (F.col("batch_start") >= F.lit(touched))).drop("epoch", "hour")
+        replay = sum_statistics(recent, width).orderBy("batch_start")
         start = {m: np.zeros(width) for m in steps}
         previous = (spark.read.parquet(f"{out}/weights").drop("epoch")
                     .where((F.col("batch_start") < F.lit(touched)) & (F.col("version") < epoch)))
