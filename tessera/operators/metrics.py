@@ -7,7 +7,7 @@ the true and false positives above every threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import running_totals
@@ -82,3 +82,42 @@ def multiclass_metrics(pred: DataFrame, label: str = "label",
         F.sum("actual").cast("bigint").alias("n"),
         (F.sum("tp") / F.sum("actual")).alias("accuracy"),
         (F.sum(F.col("actual") * f1) / F.sum("actual")).alias("weighted_f1"))
+
+
+def binary_metrics_by(scored: DataFrame, by: str, score: str = "score", label: str = "label",
+                      threshold: Column | float = 0.5) -> DataFrame:
+    """``binary_metrics`` for many models at once, one row per value of ``by``.
+
+    All models share one grouping by score and one range-partitioned running
+    total in (model, score) order; each model's running sums are rebased by
+    the totals of the models before it (a table with one row per model).
+    ``threshold`` may be a column, so every model can have its own.
+    """
+    y = F.col(label)
+    thr = threshold if isinstance(threshold, Column) else F.lit(threshold)
+    by_score = (scored.groupBy(by, score)
+                .agg(F.sum(F.when(y == 1, 1).otherwise(0)).cast("long").alias("pos"),
+                     F.sum(F.when(y == 1, 0).otherwise(1)).cast("long").alias("neg"),
+                     F.sum(F.when((F.col(score) > thr) == (y == 1), 1).otherwise(0))
+                     .cast("long").alias("hit")))
+    totals = by_score.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                      F.sum("hit").alias("hits"))
+    earlier = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (totals.withColumn("P_before", F.coalesce(F.sum("P").over(earlier), F.lit(0)))
+              .withColumn("N_before", F.coalesce(F.sum("N").over(earlier), F.lit(0))))
+    cum = running_totals(by_score.withColumn("_order", -F.col(score)), [by, "_order"], ["pos", "neg"])
+    cum = cum.join(totals.select(by, "P_before", "N_before"), by)
+    tp = F.col("cum_pos") - F.col("P_before")
+    fp = F.col("cum_neg") - F.col("N_before")
+    precision = tp / (tp + fp)
+    prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
+    prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
+    parts = cum.groupBy(by).agg(
+        F.sum(F.col("pos") * (F.lit(0.0) - fp + F.col("neg") * 0.5)).alias("roc_part"),
+        F.sum(F.col("pos") * (precision + prev_precision) / 2.0).alias("pr_part"))
+    one = parts.join(totals.select(by, "P", "N", "hits"), by)
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    roc = (F.col("roc_part") + F.col("P") * F.col("N")) / (F.col("P") * F.col("N"))
+    return one.select(by, F.when(both, roc).alias("roc_auc"),
+                      F.when(both, F.col("pr_part") / F.col("P")).alias("pr_auc"),
+                      (F.col("hits") / (F.col("P") + F.col("N"))).alias("accuracy"))

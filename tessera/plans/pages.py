@@ -11,6 +11,7 @@ from tessera.functions.hashing import keyed_uniform
 from tessera.operators import features as FT
 from tessera.operators import gradient as G
 from tessera.operators.metrics import binary_metrics as binary_curve_metrics
+from tessera.operators.metrics import binary_metrics_by as binary_curves_by
 from tessera.operators.numbering import dense_index
 from tessera.session import run_folder
 from tessera.sources.sinks import read_status, write_checked
@@ -108,20 +109,21 @@ def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         G.expand(rows, WIDTH), WIDTH, [LOGISTIC["loss"], SVM["loss"]], LOGISTIC["iterations"],
         [(LOGISTIC["step"], LOGISTIC["l2"]), (SVM["step"], SVM["l2"])])
     w_log, w_svm = log_fit.weights, svm_fit.weights
-    results = []
-    log_scored = rows.select("label", G.score(F.col("features"), w_log, "logistic").alias("score"))
-    results.append(binary_curve_metrics(log_scored, threshold=0.5).withColumn("model", F.lit("logistic")))
-    svm_scored = rows.select("label", G.score(F.col("features"), w_svm, "hinge").alias("score"))
-    results.append(binary_curve_metrics(svm_scored, threshold=0.0).withColumn("model", F.lit("svm")))
     model, vec = _tree(rows)
-    tree_scored = model.transform(vec).select(
-        "label", vector_to_array("probability")[1].alias("score"))
-    # The tree predicts class 1 exactly when its class-1 probability exceeds one half.
-    tree = binary_curve_metrics(tree_scored, threshold=0.5).withColumn("model", F.lit("tree"))
-    results.append(tree)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    tree_prob = vector_to_array("probability")[1]
+    scored = model.transform(vec).select(
+        "label",
+        F.array(
+            F.struct(F.lit("logistic").alias("model"), G.score(F.col("features"), w_log, "logistic").alias("score"),
+                     F.lit(0.5).alias("threshold")),
+            F.struct(F.lit("svm").alias("model"), G.score(F.col("features"), w_svm, "hinge").alias("score"),
+                     F.lit(0.0).alias("threshold")),
+            # The tree predicts class 1 exactly when its class-1 probability exceeds one half.
+            F.struct(F.lit("tree").alias("model"), tree_prob.alias("score"), F.lit(0.5).alias("threshold")),
+        ).alias("m"))
+    # One row per (row, model); all three models share one metrics pass.
+    long = scored.select("label", F.explode("m").alias("m")).select("label", "m.*")
+    out = binary_curves_by(long, "model", threshold=F.col("threshold"))
     return out.select("model", "accuracy", "roc_auc", "pr_auc")
 
 
@@ -139,14 +141,19 @@ def tune_logistic(spark: SparkSession, tables_dir: str,
     test_s = test.withColumn("features", scale)
     fits = G.gradient_descent(G.expand(train_s, WIDTH), WIDTH, "logistic", iterations,
                               [(s, l2) for s in steps])
+    finite = [f for f in fits if f.finite]
     out = None
+    if finite:
+        scores = F.array(*[F.struct(F.lit(float(f.step)).alias("step"),
+                                    G.score(F.col("features"), f.weights, "logistic").alias("score"))
+                           for f in finite])
+        # Every finite grid point is scored in one pass over the test rows.
+        long = test_s.select("label", F.explode(scores).alias("m")).select("label", "m.*")
+        out = binary_curves_by(long, "step").select("step", "accuracy", "roc_auc")
     for fit in fits:
-        if fit.finite:
-            scored = test_s.select("label", G.score(F.col("features"), fit.weights, "logistic").alias("score"))
-            m = binary_curve_metrics(scored).select("accuracy", "roc_auc")
-        else:
-            m = spark.range(1).select(F.lit(None).cast("double").alias("accuracy"),
+        if not fit.finite:
+            m = spark.range(1).select(F.lit(float(fit.step)).alias("step"),
+                                      F.lit(None).cast("double").alias("accuracy"),
                                       F.lit(None).cast("double").alias("roc_auc"))
-        m = m.select(F.lit(float(fit.step)).alias("step"), "accuracy", "roc_auc")
-        out = m if out is None else out.unionByName(m)
+            out = m if out is None else out.unionByName(m)
     return out

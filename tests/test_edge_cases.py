@@ -246,3 +246,22 @@ def test_clustering_cost_is_the_nearest_centre_sum(spark):
     df = spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],), ([10.0, 10.0],)], "features array<double>")
     cost = V.clustering_cost(df, [[0.0, 0.0], [10.0, 11.0]])
     assert abs(cost - (0.0 + 1.0 + 1.0)) < 1e-12
+
+
+def test_grouped_binary_metrics_equal_single_models(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for model, thr in (("a", 0.5), ("b", 0.0)):
+        s = np.round(rng.normal(size=200), 1)
+        y = (rng.random(200) < 1 / (1 + np.exp(-2 * s))).astype(int)
+        rows += [(model, float(a), int(b), thr) for a, b in zip(s, y)]
+    rows += [("c", 0.4, 1, 0.5)]
+    df = spark.createDataFrame(rows, "model string, score double, label int, threshold double")
+    many = {r["model"]: r for r in M.binary_metrics_by(df, "model", threshold=F.col("threshold")).collect()}
+    for model, thr in (("a", 0.5), ("b", 0.0), ("c", 0.5)):
+        one = M.binary_metrics(df.where(F.col("model") == model), threshold=thr).first()
+        for col in ("roc_auc", "pr_auc", "accuracy"):
+            if one[col] is None:
+                assert many[model][col] is None
+            else:
+                assert abs(one[col] - many[model][col]) < 1e-12
