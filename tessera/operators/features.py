@@ -24,24 +24,29 @@ def parse_page_rows(rows: DataFrame) -> DataFrame:
     27 tab-separated fields, quotes deleted; label is the last field (0 or 1);
     category is field 3; features are fields 4-25, ``?`` as 0, negatives as 0.
     """
-    parts = F.transform(F.split(F.col("line"), "\t", -1), lambda p: F.regexp_replace(p, '"', ""))
+    staged = rows.withColumn("_parts", F.transform(F.split(F.col("line"), "\t", -1),
+                                                   lambda p: F.regexp_replace(p, '"', "")))
+    parts = F.col("_parts")
     label_text = F.get(parts, PAGE_FIELDS - 1)
-    label = F.when(label_text.rlike(NUMBER), label_text.try_cast("double"))
-    raw = F.slice(parts, 5, PAGE_FEATURES)
+    staged = (staged.withColumn("_label", F.when(label_text.rlike(NUMBER), label_text.try_cast("double")))
+              .withColumn("_raw", F.slice(parts, 5, PAGE_FEATURES)))
+    label, raw = F.col("_label"), F.col("_raw")
     bad_number = F.exists(raw, lambda f: (f != "?") & ~f.rlike(NUMBER))
     reason = first_invalid(
         (F.size(parts) != PAGE_FIELDS, "field_count"),
         (label.isNull() | ~label.isin(0.0, 1.0), "bad_label"),
         (bad_number, "bad_number"),
     )
+    staged = staged.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
     values = F.transform(raw, lambda f: F.when(f == "?", F.lit(0.0)).otherwise(
         F.greatest(f.try_cast("double"), F.lit(0.0))))
-    return rows.select(
+    return staged.select(
         "line_no", "line",
-        F.when(reason.isNull(), F.get(parts, 3)).alias("category"),
-        F.when(reason.isNull(), label).alias("label"),
-        F.when(reason.isNull(), values).alias("features"),
-        reason.alias("reason"))
+        F.when(ok, F.get(parts, 3)).alias("category"),
+        F.when(ok, label).alias("label"),
+        F.when(ok, values).alias("features"),
+        F.col("reason"))
 
 
 def feature_stats(rows: DataFrame, width: int, features: str = "features") -> DataFrame:

@@ -25,13 +25,19 @@ def parse_purchase_lines(feed: DataFrame, line: str = "line") -> DataFrame:
     decimal with no non-zero digit after the second decimal place.  Quotes are
     not interpreted.
     """
-    parts = F.split(F.col(line), ",", -1)
-    user = strip_ws(field(parts, 0))
-    product = strip_ws(field(parts, 1))
-    price_text = strip_ws(field(parts, 2))
-    price = price_text.try_cast(MONEY)
+    # Staged selects: the split and each trimmed field are computed once per
+    # row and then referenced (Catalyst keeps a non-cheap expression that is
+    # used several times in its own projection).
+    staged = (feed.withColumn("_parts", F.split(F.col(line), ",", -1))
+              .withColumn("_nf", F.size("_parts"))
+              .withColumn("_user", strip_ws(field(F.col("_parts"), 0)))
+              .withColumn("_product", strip_ws(field(F.col("_parts"), 1)))
+              .withColumn("_price_text", strip_ws(field(F.col("_parts"), 2))))
+    staged = staged.withColumn("_price", F.col("_price_text").try_cast(MONEY))
+    user, product, price_text, price = (F.col("_user"), F.col("_product"),
+                                        F.col("_price_text"), F.col("_price"))
     reason = first_invalid(
-        (F.size(parts) != 3, "field_count"),
+        (F.col("_nf") != 3, "field_count"),
         (user == "", "empty_user"),
         (product == "", "empty_product"),
         (~price_text.rlike(PLAIN_DECIMAL), "bad_price"),
@@ -39,12 +45,14 @@ def parse_purchase_lines(feed: DataFrame, line: str = "line") -> DataFrame:
         (price.isNull(), "price_range"),
         (price < 0, "negative_price"),
     )
-    return feed.select(
-        "*",
-        F.when(reason.isNull(), user).alias("user"),
-        F.when(reason.isNull(), product).alias("product"),
-        F.when(reason.isNull(), price).alias("price"),
-        reason.alias("reason"),
+    staged = staged.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return staged.select(
+        *[F.col(c) for c in feed.columns],
+        F.when(ok, user).alias("user"),
+        F.when(ok, product).alias("product"),
+        F.when(ok, price).alias("price"),
+        F.col("reason"),
     )
 
 
