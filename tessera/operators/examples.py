@@ -18,18 +18,22 @@ def parse_example_lines(feed: DataFrame, width: int = 100) -> DataFrame:
     Exactly one tab; a finite decimal label; exactly ``width`` comma-separated
     finite decimal features.  NaN, infinity and empty pieces are invalid.
     """
-    parts = F.split(F.col("line"), "\t", -1)
-    label_text = F.get(parts, 0)
-    pieces = F.split(F.get(parts, 1), ",", -1)
-    label = F.when(label_text.rlike(NUMBER), label_text.try_cast("double"))
-    values = F.transform(pieces, lambda p: F.when(p.rlike(NUMBER), p.try_cast("double")))
+    staged = feed.withColumn("_parts", F.split(F.col("line"), "\t", -1))
+    label_text = F.get(F.col("_parts"), 0)
+    staged = (staged.withColumn("_label", F.when(label_text.rlike(NUMBER), label_text.try_cast("double")))
+              .withColumn("_pieces", F.split(F.get(F.col("_parts"), 1), ",", -1)))
+    staged = staged.withColumn("_values", F.transform(
+        "_pieces", lambda p: F.when(p.rlike(NUMBER), p.try_cast("double"))))
+    label, values = F.col("_label"), F.col("_values")
     reason = first_invalid(
-        (F.size(parts) != 2, "tab_count"),
+        (F.size("_parts") != 2, "tab_count"),
         (~finite(label), "bad_label"),
-        (F.size(pieces) != width, "feature_count"),
+        (F.size("_pieces") != width, "feature_count"),
         (F.exists(values, lambda v: ~finite(v)), "bad_feature"),
     )
-    return feed.select("*",
-                       F.when(reason.isNull(), label).alias("label"),
-                       F.when(reason.isNull(), values).alias("features"),
-                       reason.alias("reason"))
+    staged = staged.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return staged.select(*[F.col(c) for c in feed.columns],
+                         F.when(ok, label).alias("label"),
+                         F.when(ok, values).alias("features"),
+                         F.col("reason"))

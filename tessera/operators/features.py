@@ -110,14 +110,15 @@ def failure_rows(lines: DataFrame, negative: str = "neg", missing: str = "na") -
 
 def label_first(lines: DataFrame) -> DataFrame:
     """``label, features`` from trimmed numeric lines, plus ``reason``; empty lines are skipped."""
-    text = strip_ws(F.col("line"))
-    no_tail = F.regexp_replace(text, f"({WS_CLASS}*,)+{WS_CLASS}*$", "")
-    pieces = F.transform(F.split(no_tail, ",", -1), lambda p: strip_ws(p))
-    bad = F.exists(pieces, lambda p: ~p.rlike(NUMBER))
+    staged = lines.withColumn("_text", strip_ws(F.col("line"))).where(F.col("_text") != "")
+    no_tail = F.regexp_replace(F.col("_text"), f"({WS_CLASS}*,)+{WS_CLASS}*$", "")
+    staged = staged.withColumn("_pieces", F.transform(F.split(no_tail, ",", -1), lambda p: strip_ws(p)))
+    pieces = F.col("_pieces")
+    staged = staged.withColumn("reason", first_invalid(
+        (F.exists(pieces, lambda p: ~p.rlike(NUMBER)), "not_numeric")))
     values = F.transform(pieces, lambda p: p.try_cast("double"))
-    reason = first_invalid((bad, "not_numeric"))
-    return (lines.where(text != "")
-            .select("line",
-                    F.when(reason.isNull(), F.get(values, 0)).alias("label"),
-                    F.when(reason.isNull(), F.slice(values, 2, F.size(values))).alias("features"),
-                    reason.alias("reason")))
+    ok = F.col("reason").isNull()
+    return staged.select("line",
+                         F.when(ok, F.get(values, 0)).alias("label"),
+                         F.when(ok, F.slice(values, 2, F.size(values))).alias("features"),
+                         "reason")

@@ -24,20 +24,21 @@ from tessera.functions.parsing import NUMBER, first_invalid
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """``key, features`` from ``key,v1|v2|...`` lines, with ``reason`` for bad ones."""
     line = F.col("line")
-    comma = F.instr(line, ",")
-    key = F.substring_index(line, ",", 1)
-    rest = F.when(comma > 0, F.expr("substring(line, instr(line, ',') + 1)"))
-    pieces = F.filter(F.split(rest, r"\|", -1), lambda p: p != "")
-    values = F.transform(pieces, lambda p: p.try_cast("double"))
+    staged = (lines.withColumn("_comma", F.instr(line, ","))
+              .withColumn("key", F.substring_index(line, ",", 1)))
+    rest = F.when(F.col("_comma") > 0, F.expr("substring(line, _comma + 1)"))
+    staged = staged.withColumn("_pieces", F.filter(F.split(rest, r"\|", -1), lambda p: p != ""))
+    pieces = F.col("_pieces")
     reason = first_invalid(
-        (comma == 0, "no_comma"),
-        (key == "", "empty_key"),
+        (F.col("_comma") == 0, "no_comma"),
+        (F.col("key") == "", "empty_key"),
         (F.size(pieces) == 0, "no_values"),
         (F.exists(pieces, lambda p: ~p.rlike(NUMBER)), "bad_number"),
     )
-    return lines.select("line", key.alias("key"),
-                        F.when(reason.isNull(), values).alias("features"),
-                        reason.alias("reason"))
+    staged = staged.withColumn("reason", reason)
+    values = F.transform(pieces, lambda p: p.try_cast("double"))
+    return staged.select("line", "key", F.when(F.col("reason").isNull(), values).alias("features"),
+                         "reason")
 
 
 def keyed_vectors(lines: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
