@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,16 +81,25 @@ def recommender_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_factor_elbow(spark: SparkSession, tables_dir: str, ks=(2, 3, 5, 10, 20)) -> DataFrame:
-    """k-means cost of rank-5 film factors for several k, over one cached factor table."""
+    """k-means cost of rank-5 film factors for several k, over one cached factor table.
+
+    The fits are independent, so they are submitted from driver threads and
+    Spark runs their jobs side by side.
+    """
     indexed = RC.IndexedRatings(current(spark, tables_dir))
     model = RC.fit_als(indexed, 5, 10, REG)
     _, films = RC.factor_tables(model, indexed)
     films = films.cache()
-    rows = []
-    for k in ks:
+
+    def cost(k: int) -> tuple[int, float]:
         fit, _ = V.kmeans(films, k)
-        rows.append((int(k), V.clustering_cost(films, fit.clusterCenters())))
-    films.unpersist()
+        return int(k), V.clustering_cost(films, fit.clusterCenters())
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+            rows = list(pool.map(cost, ks))
+    finally:
+        films.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
 

@@ -93,22 +93,49 @@ def fold_preview(spark: SparkSession, out: str, n: int = 10) -> DataFrame:
 
 # ---- per-batch summaries -----------------------------------------------------
 
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("user", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("revenue", T.DecimalType(28, 2)),
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
 def summary_handler(out: str):
-    """Per micro-batch: partial counts per (batch, user, product); invalid rows mark the batch."""
+    """Per micro-batch: store partial counts, then publish the summaries of the batches it touched.
+
+    Partials are kept per (10-second batch, user, product), partitioned by
+    hour; invalid rows mark their batch with a count of 0.  The touched
+    batches are re-summarised from all their partials (late rows included)
+    and published under the epoch, which versions them.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         valid = F.col("reason").isNull()
         partial = (batch.groupBy("batch_start", "user", "product")
                    .agg(F.count(F.when(valid, 1)).alias("n"),
-                        F.sum(F.when(valid, F.col("price"))).alias("revenue")))
-        partial.write.mode("overwrite").parquet(_epoch_path(out, epoch))
+                        F.sum(F.when(valid, F.col("price"))).cast("decimal(28,2)").alias("revenue"))
+                   .withColumn("hour", F.date_trunc("hour", "batch_start")))
+        partial.write.mode("overwrite").partitionBy("hour").parquet(_epoch_path(f"{out}/partials", epoch))
+        stored = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
+        touched = stored.where(F.col("epoch") == epoch).select("batch_start", "hour").distinct()
+        hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
+        if not hours:
+            return
+        relevant = (stored.where(F.col("hour").isin(hours))
+                    .join(touched.select("batch_start"), "batch_start", "left_semi"))
+        (summarize_partials(relevant).withColumn("version", F.lit(epoch).cast("long"))
+         .write.mode("overwrite").parquet(_epoch_path(f"{out}/summaries", epoch)))
 
     return handle
 
 
-def fold_summaries(spark: SparkSession, out: str) -> DataFrame:
-    """One summary row per 10-second batch from the stored partial aggregates."""
-    parts = spark.read.parquet(out).drop("epoch")
+def summarize_partials(parts: DataFrame) -> DataFrame:
+    """One summary row per 10-second batch from partial (batch, user, product) counts."""
     real = parts.where(F.col("n") > 0)
     totals = real.groupBy("batch_start").agg(
         F.sum("n").alias("purchases"), F.count_distinct("user").alias("users"),
@@ -133,6 +160,17 @@ def fold_summaries(spark: SparkSession, out: str) -> DataFrame:
         F.coalesce("top_n", F.lit(0)).cast("bigint").alias("top_n"))
 
 
+SUMMARY_COLUMNS = ["batch_start", "purchases", "users", "revenue", "top_product", "top_n"]
+
+
+def fold_summaries(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published summary of every 10-second batch."""
+    published = spark.read.parquet(f"{out}/summaries").drop("epoch")
+    latest = published.groupBy("batch_start").agg(
+        F.max_by(F.struct(*SUMMARY_COLUMNS[1:]), "version").alias("s"))
+    return latest.select("batch_start", *[F.col(f"s.{c}").alias(c) for c in SUMMARY_COLUMNS[1:]])
+
+
 # ---- running totals per buyer ------------------------------------------------
 
 def user_totals_stream(checked: DataFrame) -> DataFrame:
