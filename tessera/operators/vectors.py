@@ -116,18 +116,18 @@ class Decomposition:
     def project(self, df: DataFrame, features: str = "features", out: str = "features") -> DataFrame:
         """Coordinates of each row on the components (rows are not re-centred).
 
-        A d x k basis travels with the task; each Arrow batch is one matrix
-        product.
+        The d x k basis is shipped once per executor as a broadcast variable;
+        each Arrow batch is one matrix product.
         """
-        basis = self.components
-        width = basis.shape[0]
+        width = self.components.shape[0]
+        shared = df.sparkSession.sparkContext.broadcast(self.components)
 
         @F.pandas_udf("array<double>")
         def coordinates(values: pd.Series) -> pd.Series:
             if len(values) == 0:
                 return pd.Series([], dtype=object)
             matrix = np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape(-1, width)
-            return pd.Series(list(matrix @ basis))
+            return pd.Series(list(matrix @ shared.value))
 
         return df.withColumn(out, coordinates(F.col(features)))
 
