@@ -69,3 +69,40 @@ def test_command_line_runs_a_job(spark, tmp_path, small_dir):
     out = str(tmp_path / "summary")
     cli.main(["run", "purchase_summary", small_dir, out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_image_files_read_and_decode(spark, tmp_path):
+    import numpy as np
+
+    from tessera.operators.images import image_vectors
+    from tests.test_models import png
+    folder = tmp_path / "faces" / "Someone"
+    folder.mkdir(parents=True)
+    grey = np.full((40, 36, 1), 77, dtype=np.uint8)
+    (folder / "Someone_1.png").write_bytes(png(36, 40, 0, grey))
+    # A made-up file that is not an image at all.
+    (folder / "Someone_2.png").write_bytes(b"not a png")
+    files = S.read_image_files(spark, str(tmp_path / "faces" / "*" / "*.png"))
+    got = {os.path.basename(r["path"]): r for r in image_vectors(files).collect()}
+    assert set(got["Someone_1.png"]["features"]) == {77.0} and got["Someone_2.png"]["features"] is None
+
+
+def test_cluster_job_on_a_text_folder(spark, tmp_path):
+    import glob
+
+    from pyspark.ml.clustering import KMeansModel
+
+    from tessera.plans.vectors import reduce_and_cluster
+    # Invented keyed vectors around three centres, one bad line and one short line.
+    lines = [f"img/{i}.jpg," + "|".join(str(float((i % 3) * 50 + j % 4)) for j in range(6)) + "|"
+             for i in range(30)] + ["bad,1|x|3", "short,1|2"]
+    spark.createDataFrame([(x,) for x in lines[:16]], "value string").write.text(str(tmp_path / "in" / "a"))
+    (spark.createDataFrame([(x,) for x in lines[16:]], "value string")
+     .write.option("compression", "bzip2").text(str(tmp_path / "in" / "b")))
+    out = reduce_and_cluster(spark, str(tmp_path / "in"), str(tmp_path / "model"), k_svd=4, k_clusters=3,
+                             output_root=str(tmp_path / "out")).collect()
+    assert len(out) == 30 and {r["cluster"] for r in out} <= {0, 1, 2}
+    assert len(KMeansModel.load(str(tmp_path / "model")).clusterCenters()) == 3
+    assert len(glob.glob(str(tmp_path / "out" / "ids" / "part-*"))) == 1
+    stamped_dirs = glob.glob(str(tmp_path / "out" / "projection-*"))
+    assert len(stamped_dirs) == 1 and len(os.path.basename(stamped_dirs[0])) == len("projection-") + 14
