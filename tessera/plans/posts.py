@@ -246,17 +246,28 @@ def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.vector_table(word_vector_model(spark, tables_dir))
 
 
-def probe_words(spark: SparkSession, tables_dir: str, n: int = 3) -> list[str]:
+def probe_words(spark: SparkSession, tables_dir: str, n: int = 3, tok: DataFrame | None = None) -> list[str]:
     """Default probes: the most frequent cleaned tokens of the training posts."""
-    tok = tokenized(spark, tables_dir).where(F.col("split") == TRAIN)
-    counts = tok.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n"))
+    tok = tok if tok is not None else tokenized(spark, tables_dir)
+    counts = (tok.where(F.col("split") == TRAIN).select(F.explode("tokens").alias("token"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
     return [r["token"] for r in X.top_k(counts, "token", n).collect()]
 
 
 def word_synonyms(spark: SparkSession, tables_dir: str, words=None, k: int = 20) -> DataFrame:
-    probes = list(words) if words else probe_words(spark, tables_dir)
-    return E.nearest_words(word_vectors(spark, tables_dir), probes, k)
+    """The k nearest words by cosine of each probe word (default: the most frequent tokens).
+
+    The token table is computed once and persisted for the probe count and
+    the fit.
+    """
+    tok = tokenized(spark, tables_dir).persist()
+    try:
+        probes = list(words) if words else probe_words(spark, tables_dir, tok=tok)
+        # The vector table is read from the fitted model; nothing is retrained later.
+        vectors = E.vector_table(E.fit_word_vectors(tok))
+    finally:
+        tok.unpersist()
+    return E.nearest_words(vectors, probes, k)
 
 
 def export_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
