@@ -37,3 +37,39 @@ def test_words_and_tokens_match_python(spark, texts):
     assert words == dict(python_words(texts))
     tokens = {r["token"]: r["n"] for r in X.token_counts(posts).collect()}
     assert tokens == dict(python_tokens(texts))
+
+
+LINE_PARTS = st.sampled_from(["ann", " bob ", "", "Case", "case", "\"A", " B\"", "1.50", "2.000", "3.001",
+                              "-1.00", "-0.00", "+4", "n/a", "7.", ".5", "12", "\t9.99 "])
+LINES = st.lists(st.lists(LINE_PARTS, min_size=1, max_size=4).map(",".join), min_size=1, max_size=8)
+
+
+def python_purchase(line):
+    from decimal import Decimal
+    parts = line.split(",")
+    if len(parts) != 3:
+        return None
+    user, product, price = (p.strip(" \t\n\r\x0c\x0b") for p in parts)
+    if not user or not product:
+        return None
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", price):
+        return None
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,2}0*)?", price):
+        return None
+    value = Decimal(price).quantize(Decimal("0.01"))
+    if value < 0:
+        return None
+    return user, product, value
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=LINES)
+def test_purchase_validation_matches_python(spark, lines):
+    from datetime import datetime
+
+    from tessera.operators import purchases as P
+    feed = spark.createDataFrame([(i, datetime(2026, 5, 4), x) for i, x in enumerate(lines)],
+                                 "seq long, received_at timestamp, line string")
+    got = {r["seq"]: (r["user"], r["product"], r["price"]) if r["reason"] is None else None
+           for r in P.parse_purchase_lines(feed).collect()}
+    assert got == {i: python_purchase(x) for i, x in enumerate(lines)}
