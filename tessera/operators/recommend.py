@@ -77,9 +77,17 @@ def _map_back(frame: DataFrame, indexed: IndexedRatings, u: str, f: str) -> Data
             .join(indexed.films, F.col(f) == indexed.films["f"]))
 
 
-def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3) -> DataFrame:
-    """The k highest predicted films per user (per-user top-k inside the JVM)."""
-    recs = model.recommendForAllUsers(k)
+def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3,
+                        users: DataFrame | None = None) -> DataFrame:
+    """The k highest predicted films per user (per-user top-k inside the JVM).
+
+    ``users`` (a ``user_id`` column) limits the work to those users.
+    """
+    if users is None:
+        recs = model.recommendForAllUsers(k)
+    else:
+        subset = users.select("user_id").distinct().join(indexed.users, "user_id").select("u")
+        recs = model.recommendForUserSubset(subset, k)
     exploded = recs.select(F.col("u").alias("_u"), F.posexplode("recommendations").alias("pos", "rec"))
     flat = exploded.select("_u", F.col("rec.f").alias("_f"), "pos", "rec")
     return (_map_back(flat, indexed, "_u", "_f")
@@ -87,9 +95,14 @@ def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3) ->
                     F.col("rec.rating").cast("double").alias("score")))
 
 
-def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3) -> DataFrame:
-    """The k users with the highest predicted rating for every film."""
-    recs = model.recommendForAllItems(k)
+def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3,
+                        films: DataFrame | None = None) -> DataFrame:
+    """The k users with the highest predicted rating for every film (or for ``films``)."""
+    if films is None:
+        recs = model.recommendForAllItems(k)
+    else:
+        subset = films.select("film_id").distinct().join(indexed.films, "film_id").select("f")
+        recs = model.recommendForItemSubset(subset, k)
     exploded = recs.select(F.col("f").alias("_f"), F.posexplode("recommendations").alias("pos", "rec"))
     flat = exploded.select("_f", F.col("rec.u").alias("_u"), "pos", "rec")
     return (_map_back(flat, indexed, "_u", "_f")

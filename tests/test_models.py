@@ -251,3 +251,18 @@ def test_posts_are_more_alike_within_a_topic(spark, data_root):
     rows = {r["same_topic"]: r for r in posts.similarity_by_relation(spark, os.path.join(data_root, "sf0.01")).collect()}
     assert rows[True]["mean_cosine"] > rows[False]["mean_cosine"]
     assert all(0.0 <= r["min_cosine"] <= r["max_cosine"] <= 1.0 + 1e-12 for r in rows.values())
+
+
+def test_recommendations_for_a_subset(spark, small_dir):
+    from tessera.operators import recommend as RC
+    from tessera.plans.ratings import current
+    indexed = RC.IndexedRatings(current(spark, small_dir))
+    model = RC.fit_als(indexed, 3, 5)
+    some = indexed.users.select("user_id").orderBy("user_id").limit(3)
+    wanted = {r["user_id"] for r in some.collect()}
+    part = RC.recommend_for_users(model, indexed, 2, users=some).collect()
+    full = {(r["user_id"], r["rank"]): r["film_id"] for r in RC.recommend_for_users(model, indexed, 2).collect()}
+    assert {r["user_id"] for r in part} == wanted
+    assert all(full[(r["user_id"], r["rank"])] == r["film_id"] for r in part)
+    films = RC.recommend_for_films(model, indexed, 2, films=indexed.films.select("film_id").limit(2)).collect()
+    assert len(films) == 4
