@@ -126,15 +126,20 @@ def purchase_summary(purchases: DataFrame, keys: list[str] | None = None,
 
 
 def approx_hourly_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Purchases and HyperLogLog++ distinct buyers per hour of arrival."""
+    """Purchases and HyperLogLog++ distinct buyers per hour of arrival (UTC hours)."""
     return (purchases
-            .groupBy(F.date_trunc("hour", "received_at").alias("hour"))
+            .groupBy(batch_start(F.col("received_at"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.approx_count_distinct("user", rsd).cast("double").alias("approx_users")))
 
 
 def batch_start(ts: Column, seconds: int = 10) -> Column:
-    """``ts`` truncated down to a multiple of ``seconds`` since the epoch."""
+    """``ts`` truncated down to a multiple of ``seconds`` since the epoch.
+
+    Arithmetic on the instant's microseconds, so the session time zone does
+    not move the boundaries (``date_trunc`` would use it).  A zoneless
+    timestamp is first read in the session time zone.
+    """
     micros = F.unix_micros(ts.cast("timestamp"))
     step = seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))

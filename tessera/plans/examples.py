@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tessera.operators.examples import parse_example_lines
 from tessera.session import run_folder
 from tessera.sources.sinks import read_status, write_checked
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_feed
 
 
 def checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = read_table(spark, tables_dir, "example_feed").dropDuplicates(["seq"])
+    feed = read_feed(spark, tables_dir, "example_feed").dropDuplicates(["seq"])
     return parse_example_lines(feed)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tessera.operators import purchases as P
 from tessera.session import run_folder
 from tessera.sources.sinks import read_status, write_checked
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_feed
 
 
 def parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed with one row per seq and the parse columns added."""
-    feed = read_table(spark, tables_dir, "purchase_feed").select("seq", "received_at", "line")
+    feed = read_feed(spark, tables_dir, "purchase_feed")
     return P.parse_purchase_lines(P.distinct_seq(feed))
 
 

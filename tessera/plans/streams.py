@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
-from tessera.sources.tables import read_table, table_stream_path
+from tessera.sources.tables import read_feed, table_stream_path
 from tessera.streaming import purchases as SP
 from tessera.streaming import regression as SR
 
@@ -65,7 +65,7 @@ def stream_regression(spark: SparkSession, tables_dir: str, step: float = 0.01)
 def stream_predict(spark: SparkSession, tables_dir: str, step: float = 0.01) -> DataFrame:
     """Each example scored with the weights after training on its own batch."""
     weights = _example_job(spark, tables_dir, "stream-predict", {"online": step})
-    examples = SR.checked_examples(read_table(spark, tables_dir, "example_feed").dropDuplicates(["seq"]))
+    examples = SR.checked_examples(read_feed(spark, tables_dir, "example_feed").dropDuplicates(["seq"]))
     return SR.predictions(examples, weights, "online")
 
 

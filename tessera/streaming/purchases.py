@@ -119,7 +119,7 @@ def summary_handler(out: str):
         partial = (batch.groupBy("batch_start", "user", "product")
                    .agg(F.count(F.when(valid, 1)).alias("n"),
                         F.sum(F.when(valid, F.col("price"))).cast("decimal(28,2)").alias("revenue"))
-                   .withColumn("hour", F.date_trunc("hour", "batch_start")))
+                   .withColumn("hour", P.batch_start(F.col("batch_start"), 3600)))
         partial.write.mode("overwrite").partitionBy("hour").parquet(_epoch_path(f"{out}/partials", epoch))
         stored = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
         touched = stored.where(F.col("epoch") == epoch).select("batch_start", "hour").distinct()

@@ -140,7 +140,7 @@ def regression_handler(spark: SparkSession, out: str, steps: dict, width: int =
     def handle(batch: DataFrame, epoch: int) -> None:
         stats_path = f"{out}/stats/epoch={epoch}"
         # Partitioned by hour, so a replay reads only the hours it needs.
-        (batch_statistics(batch, width, salts).withColumn("hour", F.date_trunc("hour", "batch_start"))
+        (batch_statistics(batch, width, salts).withColumn("hour", batch_start(F.col("batch_start"), 3600))
          .write.mode("overwrite").partitionBy("hour").parquet(stats_path))
         stored = T.StructType(STATS_SCHEMA.fields + [T.StructField("hour", T.TimestampType())])
         touched = (spark.read.schema(stored).parquet(stats_path)
@@ -148,7 +148,7 @@ def regression_handler(spark: SparkSession, out: str, steps: dict, width: int =
         if touched is None:
             return
         all_stats = spark.read.schema(stored.add("epoch", T.LongType())).parquet(f"{out}/stats")
-        recent = all_stats.where((F.col("hour") >= F.date_trunc("hour", F.lit(touched)))
+        recent = all_stats.where((F.col("hour") >= batch_start(F.lit(touched), 3600))
                                  & (F.col("batch_start") >= F.lit(touched))).drop("epoch", "hour")
         replay = sum_statistics(recent, width).orderBy("batch_start")
         start = {m: np.zeros(width) for m in steps}

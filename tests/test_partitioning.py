@@ -29,3 +29,17 @@ def test_binary_metrics_do_not_depend_on_partitions(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert all(abs(x - y) < 1e-12 for x, y in zip(a, b))
+
+
+def test_arrival_times_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from tessera.plans import examples, purchases, streams
+    jobs = [purchases.approx_hourly_buyers, purchases.parse_purchases, examples.parse_examples,
+            streams.stream_batch_summary]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = [sorted(tuple(r) for r in job(spark, small_dir).collect()) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [sorted(tuple(r) for r in job(spark, small_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
