@@ -108,6 +108,18 @@ def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(X.tokenize(posts(spark, tables_dir), rare), f"{folder}/posts")
 
 
+def _tokenized_vocabulary(spark: SparkSession, tables_dir: str, p: DataFrame) -> DataFrame:
+    """Distinct tokens of the tokenised posts: the distinct cleaned tokens without the rare ones.
+
+    Same set as exploding the token sequences, but the anti join runs on
+    distinct tokens instead of every occurrence, and no regrouping by post.
+    """
+    cleaned = X.without_short(X.without_stop_words(X.without_digits(X.word_tokens(F.col("text")))))
+    vocab = p.select(F.explode(cleaned).alias("token")).distinct()
+    kept = vocab.join(rare_tokens(spark, tables_dir).select("token"), "token", "left_anti")
+    return kept.agg(F.count(F.lit(1)).alias("n"))
+
+
 def vocabulary_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = posts(spark, tables_dir)
     text = F.col("text")
@@ -115,7 +127,7 @@ def vocabulary_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("space", X.distinct_count(p, X.space_tokens(text, lower=True))),
         ("word", X.distinct_count(p, X.word_tokens(text))),
         ("no_digits", X.distinct_count(p, X.without_digits(X.word_tokens(text)))),
-        ("tokenized", X.distinct_count(tokenized(spark, tables_dir), F.col("tokens"))),
+        ("tokenized", _tokenized_vocabulary(spark, tables_dir, p)),
     ]
     out = None
     for name, df in stages:
