@@ -160,15 +160,17 @@ def _probe_posts(tok: DataFrame, weights: DataFrame, per_topic: int) -> DataFram
     return TF.first_per_group(candidates, "topic", "path", per_topic)
 
 
-def _weights(tok: DataFrame, n_train: int) -> DataFrame:
+def _weights(tok: DataFrame, n_train: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """TF-IDF of all posts with IDF from the training posts.
 
-    The term counts carry the split, so the IDF is a filter on the same
-    counts (one tokenisation, one reused exchange).
+    The term counts carry the split (and ``carry``), so the IDF is a
+    conditional count on the same counts (one tokenisation, one reused
+    exchange).
     """
-    tf = TF.hashing_tf(tok, carry=("split",))
+    keep = tuple(dict.fromkeys(("split",) + tuple(carry)))
+    tf = TF.hashing_tf(tok, carry=keep)
     idf = TF.idf_weights(tf, n_train, fitted_on=F.col("split") == TRAIN)
-    return TF.tf_idf(tf, idf, n_train)
+    return TF.tf_idf(tf, idf, n_train, carry=tuple(carry))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,9 +202,10 @@ def topic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def naive_bayes_topic_model(spark: SparkSession, tables_dir: str,
                             smoothing: float = 0.1) -> DataFrame:
     tok = tokenized(spark, tables_dir)
-    weights = _weights(tok, _train_count(spark, tables_dir))
+    weights = _weights(tok, _train_count(spark, tables_dir), carry=("split", "topic"))
     train_docs = tok.where(F.col("split") == TRAIN).select("path", "topic")
-    model = TF.naive_bayes_fit(weights, train_docs, topic_index(spark, tables_dir), smoothing)
+    train_weights = weights.where(F.col("split") == TRAIN).drop("split")
+    model = TF.naive_bayes_fit(train_weights, train_docs, topic_index(spark, tables_dir), smoothing)
     return model.select("topic", "prior_log", "bucket", "term_log")
 
 
@@ -228,17 +231,20 @@ def topic_classification(spark: SparkSession, tables_dir: str,
     test_docs = docs.where(F.col("split") == TEST).join(index, "topic")
 
     raw = posts(spark, tables_dir).select(
-        "path", X.space_tokens(F.col("text"), lower=False).alias("tokens"))
+        "path", "split", "topic", X.space_tokens(F.col("text"), lower=False).alias("tokens"))
     feature_sets = {
-        "tfidf": _weights(tok, n_train),
-        "raw_counts": TF.hashing_tf(raw).withColumnRenamed("tf", "weight"),
+        "tfidf": _weights(tok, n_train, carry=("split", "topic")),
+        "raw_counts": TF.hashing_tf(raw, carry=("split", "topic")).withColumnRenamed("tf", "weight"),
     }
     out = None
     for name, weights in feature_sets.items():
         weights = write_table(weights, f"{folder}/weights_{name}")
-        model = write_table(TF.naive_bayes_fit(weights, train_docs, index, smoothing),
+        # The weights carry split and topic: fitting is a filter, not a join.
+        train_weights = weights.where(F.col("split") == TRAIN).drop("split")
+        model = write_table(TF.naive_bayes_fit(train_weights, train_docs, index, smoothing),
                             f"{folder}/model_{name}")
-        pred = TF.naive_bayes_predict(model, weights, test_docs.select("path"))
+        pred = TF.naive_bayes_predict(model, weights.select("path", "bucket", "weight"),
+                                      test_docs.select("path"))
         scored = pred.join(test_docs.select("path", F.col("index").alias("label")), "path")
         m = M.multiclass_metrics(scored, "label", "prediction")
         part = m.select(F.lit(name).alias("features"), F.col("n").alias("test_docs"),
