@@ -73,3 +73,18 @@ def test_purchase_validation_matches_python(spark, lines):
     got = {r["seq"]: (r["user"], r["product"], r["price"]) if r["reason"] is None else None
            for r in P.parse_purchase_lines(feed).collect()}
     assert got == {i: python_purchase(x) for i, x in enumerate(lines)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
+       parts=st.integers(min_value=1, max_value=9), seed=st.integers(min_value=0, max_value=10_000))
+def test_running_totals_match_numpy(spark, values, parts, seed):
+    import numpy as np
+
+    from tessera.operators.numbering import running_totals
+    order = np.random.default_rng(seed).permutation(len(values))
+    df = spark.createDataFrame([(int(k), int(v)) for k, v in zip(order, values)], "k long, v long")
+    got = {r["k"]: r["cum_v"] for r in running_totals(df, ["k"], ["v"], num_partitions=parts).collect()}
+    by_key = dict(zip(order.tolist(), values))
+    want = np.cumsum([by_key[k] for k in sorted(by_key)])
+    assert [got[k] for k in sorted(by_key)] == want.tolist()
