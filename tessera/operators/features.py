@@ -111,7 +111,7 @@ def failure_rows(lines: DataFrame, negative: str = "neg", missing: str = "na") -
 def label_first(lines: DataFrame) -> DataFrame:
     """``label, features`` from trimmed numeric lines, plus ``reason``; empty lines are skipped."""
     staged = lines.withColumn("_text", strip_ws(F.col("line"))).where(F.col("_text") != "")
-    no_tail = F.regexp_replace(F.col("_text"), f"({WS_CLASS}*,)+{WS_CLASS}*$", "")
+    no_tail = F.regexp_replace(F.col("_text"), ",+$", "")  # a blank last piece stays, and is bad
     staged = staged.withColumn("_pieces", F.transform(F.split(no_tail, ",", -1), lambda p: strip_ws(p)))
     pieces = F.col("_pieces")
     staged = staged.withColumn("reason", first_invalid(

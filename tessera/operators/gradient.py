@@ -1,10 +1,10 @@
 """Gradient descent for linear models, one distributed aggregate per iteration.
 
 Each iteration computes the mean gradient of every model still running in a
-single pass over the cached rows: the margin ``w.x`` is an arithmetic
-expression over per-position columns with the weights as literals (inside
-whole-stage code generation), and each gradient component is an ``avg``.
-Only the weights (model-sized) live on the driver.
+single pass over the cached rows: one matrix product per Arrow batch, one
+partial sum per task.  The squared loss needs one pass in all, since its
+gradient at any weights follows from ``X'X`` and ``X'y``.  Only model-sized
+values live on the driver.
 
 From ``w = 0``, at iteration t: ``a = step / sqrt(t)``,
 ``w <- (1 - a * l2) * w - a * g``; from t = 2 the fit stops once the change
@@ -21,6 +21,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,46 +58,66 @@ def expand(rows: DataFrame, width: int, features: str = "features",
                        F.col(label).cast("double").alias("y"))
 
 
-def margin(weights, width: int) -> Column:
-    """``w.x`` as a sum of literal products."""
-    expr = F.lit(0.0)
-    for i in range(width):
-        w = float(weights[i])
-        if w != 0.0:
-            expr = expr + F.col(f"x{i}") * F.lit(w)
-    return expr
+def _sum_over_rows(data: DataFrame, width: int, size: int, value) -> np.ndarray:
+    """Sum of ``value(x, y)``, a vector of ``size``, over all batches of rows."""
+    columns = data.select(*[f"x{i}" for i in range(width)], "y")
 
+    def partial(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            with np.errstate(all="ignore"):
+                total += value(rows[:, :width], rows[:, width])
+        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
 
-def row_coefficient(loss: str, m: Column) -> Column:
-    """Scalar c such that the row gradient is ``c * x``."""
-    y = F.col("y")
+    sums = (columns.mapInArrow(partial, "total array<double>")
+            .select(F.posexplode("total").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect())
+    out = np.zeros(size)
+    for row in sums:
+        out[row["i"]] = row["v"]
+    return out
+
+
+def row_coefficients(loss: str, margin: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The numbers c such that each row's gradient is ``c * x``."""
     if loss == "squared":
-        return m - y
+        return margin - y
     if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) - y
+        return 1.0 / (1.0 + np.exp(-margin)) - y
     if loss == "hinge":
-        z = F.lit(2.0) * y - F.lit(1.0)
-        return F.when(z * m < 1.0, -z).otherwise(F.lit(0.0))
+        z = 2.0 * y - 1.0
+        return np.where(z * margin < 1.0, -z, 0.0)
     raise ValueError(f"unknown loss {loss!r}; expected one of {LOSSES}")
 
 
 def mean_gradients(data: DataFrame, loss, weight_sets: list, width: int) -> list:
-    """Mean gradient for each weight vector, all in one aggregate over ``data``.
+    """Mean gradient for each weight vector, all in one pass over ``data``.
 
     ``loss`` is one loss for all weight vectors or a list with one per vector.
-    Each model's row coefficient is computed once per row in a projection;
-    the aggregate then only multiplies it with each position.
     """
     losses = [loss] * len(weight_sets) if isinstance(loss, str) else list(loss)
-    coefs = [row_coefficient(lo, margin(w, width)).alias(f"c{k}")
-             for k, (lo, w) in enumerate(zip(losses, weight_sets))]
-    projected = data.select(*[F.col(f"x{i}") for i in range(width)], *coefs)
-    aggs = [F.avg(F.col(f"c{k}") * F.col(f"x{i}"))
-            for k in range(len(weight_sets)) for i in range(width)]
-    row = projected.agg(*aggs).first()
-    return [np.array([row[k * width + i] if row[k * width + i] is not None else np.nan
-                      for i in range(width)], dtype=float)
-            for k in range(len(weight_sets))]
+    weights = np.array(weight_sets, float)
+    for name in losses:
+        row_coefficients(name, np.zeros(0), np.zeros(0))
+
+    def gradients(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        c = np.array([row_coefficients(name, x @ w, y) for name, w in zip(losses, weights)])
+        return np.append((c @ x).ravel(), len(x))
+
+    total = _sum_over_rows(data, width, len(losses) * width + 1, gradients)
+    mean = total[:-1] / total[-1] if total[-1] else np.full(len(total) - 1, np.nan)
+    return list(mean.reshape(len(losses), width))
+
+
+def squared_loss_gradient(data: DataFrame, width: int):
+    """The mean gradient of the squared loss as a function of the weights, from one pass."""
+    def products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([(x.T @ x).ravel(), x.T @ y, [len(x)]])
+
+    total = _sum_over_rows(data, width, width * width + width + 1, products)
+    mean = total[:-1] / total[-1] if total[-1] else np.full(len(total) - 1, np.nan)
+    xx, xy = mean[:width * width].reshape(width, width), mean[width * width:]
+    return lambda weights: xx @ weights - xy
 
 
 def gradient_descent(data: DataFrame, width: int, loss, iterations: int,
@@ -111,11 +132,15 @@ def gradient_descent(data: DataFrame, width: int, loss, iterations: int,
             for (s, l2), lo in zip(grid, losses)]
     cached = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        direct = squared_loss_gradient(cached, width) if set(losses) == {"squared"} else None
         for t in range(1, iterations + 1):
             active = [f for f in fits if not f.converged and f.finite]
             if not active:
                 break
-            grads = mean_gradients(cached, [f.loss for f in active], [f.weights for f in active], width)
+            if direct:
+                grads = [direct(f.weights) for f in active]
+            else:
+                grads = mean_gradients(cached, [f.loss for f in active], [f.weights for f in active], width)
             for fit, g in zip(active, grads):
                 a = fit.step / math.sqrt(t)
                 with np.errstate(all="ignore"):

@@ -76,14 +76,6 @@ def product_popularity(purchases: DataFrame, keys: list[str] | None = None) -> D
     return purchases.groupBy(*keys, "product").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _top_product(popularity: DataFrame, keys: list[str]) -> DataFrame:
-    # Most purchases first, ties to the smallest product string.
-    order = F.struct((-F.col("n")).alias("neg_n"), F.col("product"))
-    return popularity.groupBy(*keys).agg(
-        F.min_by("product", order).alias("top_product"),
-        F.max("n").alias("top_n"))
-
-
 def purchase_summary(purchases: DataFrame, keys: list[str] | None = None,
                      groups: DataFrame | None = None) -> DataFrame:
     """Purchases, distinct buyers, revenue and best seller, per group of ``keys``.

@@ -126,31 +126,30 @@ def distinct_count(posts: DataFrame, tokens: Column) -> DataFrame:
 def tokenize(posts: DataFrame, rare: DataFrame) -> DataFrame:
     """Cleaned token sequence of every post, order and repeats kept.
 
-    Digit, stop-word and short-token filters are per-row array filters.  Rare
-    tokens are a table that grows with the corpus, so they are removed with a
-    left anti join on the exploded tokens (Catalyst broadcasts the rare table
-    only when it is small; adaptive execution splits a hot token's partition).
-    Positions are kept so the sequence can be rebuilt; an emptied post keeps
-    one row with a null token and comes back as an empty array.
+    Digit, stop-word and short-token filters are per-row array filters.  Rare tokens are a
+    table that grows with the corpus: each post's distinct tokens are joined with it, and the
+    few that are found are filtered from the post's own array.  So a frequent token is shuffled
+    once per post, and a post that loses every token keeps its row, with an empty array.
     """
     cleaned = without_short(without_stop_words(without_digits(word_tokens(F.col("text")))))
-    exploded = (with_path_parts(posts)
-                .select("path", "topic", "split", F.posexplode_outer(cleaned).alias("pos", "token")))
-    kept = exploded.join(rare.select("token"), "token", "left_anti")
-    item = F.when(F.col("token").isNotNull(), F.struct("pos", "token"))
-    return (kept.groupBy("path", "topic", "split")
-            .agg(F.array_sort(F.collect_list(item)).alias("items"))
-            .select("path", "topic", "split",
-                    F.transform("items", lambda s: s["token"]).alias("tokens")))
+    tokenized = with_path_parts(posts).select(
+        "path", "topic", "split", F.coalesce(cleaned, F.array().cast("array<string>")).alias("tokens"))
+    found = (tokenized.select("path", F.explode(F.array_distinct("tokens")).alias("token"))
+             .join(rare.select("token"), "token").groupBy("path").agg(F.collect_list("token").alias("dropped")))
+    kept = F.filter("tokens", lambda t: ~F.array_contains(F.col("dropped"), t))
+    return tokenized.join(found, "path", "left").select(
+        "path", "topic", "split", F.when(F.col("dropped").isNull(), F.col("tokens")).otherwise(kept).alias("tokens"))
 
 
 def poisson_thresholds(mean: float, tail: float = 1e-15) -> list[float]:
     """Cumulative Poisson probabilities P(K <= j) for j = 0, 1, ... until the tail is negligible."""
+    if not 0 <= mean <= 100:
+        raise ValueError("the mean number of copies must be between 0 and 100")
     cdf, term, j, out = 0.0, math.exp(-mean), 0, []
     while True:
         cdf += term
         out.append(cdf)
-        if 1.0 - cdf < tail or j > 10_000:
+        if 1.0 - cdf < tail or j > mean and term < tail:
             return out
         j += 1
         term *= mean / j

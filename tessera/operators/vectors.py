@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -70,12 +71,6 @@ def to_vector(df: DataFrame, features: str = "features", out: str = "vec") -> Da
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-def column_means(df: DataFrame, features: str = "features") -> np.ndarray:
-    """Mean of every position (one distributed summary, a vector to the driver)."""
-    row = to_vector(df, features).agg(Summarizer.mean(F.col("vec")).alias("m")).first()
-    return np.asarray(row["m"].toArray())
-
-
 def center(df: DataFrame, features: str = "features") -> DataFrame:
     """Subtract column means (``StandardScaler`` with mean, without scaling)."""
     vec = to_vector(df, features)
@@ -113,6 +108,28 @@ class Decomposition:
             sigma = np.where(sigma < rel_floor * sigma[0], 0.0, sigma)
         return sigma
 
+    def projected_lengths(self, df: DataFrame, features: str = "features", rel_floor: float = 1e-9) -> np.ndarray:
+        """Singular values of the rows of ``df``: the length of each column of the projection.
+
+        Precise for small values too, which the roots of covariance eigenvalues are not.
+        """
+        shared = df.sparkSession.sparkContext.broadcast(self.components)
+
+        def squares(batches):
+            total = np.zeros(shared.value.shape[1])
+            for batch in batches:
+                rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                if len(rows):
+                    total += ((rows @ shared.value) ** 2).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["squares"])
+
+        sums = (df.select(features).mapInArrow(squares, "squares array<double>")
+                .select(F.posexplode("squares").alias("i", "s")).groupBy("i").agg(F.sum("s").alias("s")).collect())
+        sigma = np.zeros(self.k)
+        for row in sums:
+            sigma[row["i"]] = np.sqrt(row["s"])
+        return np.where(sigma < rel_floor * sigma.max(initial=0), 0.0, sigma)
+
     def project(self, df: DataFrame, features: str = "features", out: str = "features") -> DataFrame:
         """Coordinates of each row on the components (rows are not re-centred).
 

@@ -2,7 +2,7 @@
 WITH t AS (
   SELECT regexp_replace(line, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS text FROM label_lines
 ), p AS (
-  SELECT list_transform(string_split(regexp_replace(text, '([ \t\n\r\f\x0B]*,)+[ \t\n\r\f\x0B]*$', ''), ','),
+  SELECT list_transform(string_split(regexp_replace(text, ',+$', ''), ','),
                         lambda x: regexp_replace(x, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g')) AS pieces
   FROM t WHERE text <> ''
 )

@@ -39,7 +39,8 @@ def purchase_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.purchase_summary(purchases(spark, tables_dir))
+    """The report over all valid purchases; bad lines are written to the quarantine."""
+    return P.purchase_summary(parse_purchases(spark, tables_dir))
 
 
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

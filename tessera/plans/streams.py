@@ -2,8 +2,8 @@
 
 Each job reads its table as a stream (``availableNow``: every file present,
 then stop), keeps its state in a checkpoint under the shared folder, and
-returns the published result table.  Pointed at a growing folder with a
-processing-time trigger, the same handlers run continuously.
+returns the published result table.  Given a ``state_folder``, a job keeps its
+state there and, started again, goes on with the files that have come since.
 """
 
 from __future__ import annotations
@@ -16,30 +16,28 @@ from tessera.sources.tables import read_feed, table_stream_path
 from tessera.streaming import purchases as SP
 from tessera.streaming import regression as SR
 
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 100
 
 
-def _purchase_job(spark: SparkSession, tables_dir: str, name: str, handler_factory,
-                  fold, output_mode: str = "append", aggregate=None) -> DataFrame:
-    folder = run_folder(spark, name)
-    stream = SP.checked_stream(SP.feed_stream(spark, table_stream_path(tables_dir, "purchase_feed")))
-    if aggregate is not None:
-        stream = aggregate(stream)
-    SP.run_batches(stream, handler_factory(f"{folder}/out"), f"{folder}/checkpoint",
-                   output_mode=output_mode)
+def _purchase_job(spark: SparkSession, tables_dir: str, name: str, handler_factory, fold,
+                  state_folder: str | None, files: int = FILES_PER_BATCH) -> DataFrame:
+    folder = state_folder or run_folder(spark, name)
+    stream = SP.checked_stream(SP.feed_stream(spark, table_stream_path(tables_dir, "purchase_feed"), files))
+    SP.run_batches(stream, handler_factory(f"{folder}/out"), f"{folder}/checkpoint")
     return fold(spark, f"{folder}/out")
 
 
-def stream_purchase_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _purchase_job(spark, tables_dir, "stream-preview", SP.preview_handler, SP.fold_preview)
+def stream_purchase_preview(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
+    return _purchase_job(spark, tables_dir, "stream-preview", SP.preview_handler, SP.fold_preview, state_folder)
 
 
-def stream_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _purchase_job(spark, tables_dir, "stream-summary", SP.summary_handler, SP.fold_summaries)
+def stream_batch_summary(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
+    return _purchase_job(spark, tables_dir, "stream-summary", SP.summary_handler, SP.fold_summaries, state_folder)
 
 
-def stream_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _purchase_job(spark, tables_dir, "stream-totals", SP.totals_handler, SP.fold_totals,
-                         output_mode="update", aggregate=SP.user_totals_stream)
+def stream_user_totals(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
+    return _purchase_job(spark, tables_dir, "stream-totals", SP.totals_handler, SP.fold_totals, state_folder)
 
 
 # ---- online regression -------------------------------------------------------
@@ -47,18 +45,18 @@ def stream_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONITOR_STEPS = {"step_0.01": 0.01, "step_1.0": 1.0}
 
 
-def _example_job(spark: SparkSession, tables_dir: str, name: str, steps: dict):
-    folder = run_folder(spark, name)
-    feed = SP.feed_stream(spark, table_stream_path(tables_dir, "example_feed"))
-    unique = feed.withWatermark("received_at", SP.LATE_DELAY).dropDuplicatesWithinWatermark(["seq"])
-    examples = SR.checked_examples(unique)
+def _example_job(spark: SparkSession, tables_dir: str, name: str, steps: dict, state_folder: str | None = None):
+    folder = state_folder or run_folder(spark, name)
+    feed = SP.feed_stream(spark, table_stream_path(tables_dir, "example_feed"), FILES_PER_BATCH)
+    examples = SR.checked_examples(feed)
     SP.run_batches(examples, SR.regression_handler(spark, f"{folder}/out", steps),
                    f"{folder}/checkpoint")
     return SR.fold_weights(spark, f"{folder}/out")
 
 
-def stream_regression(spark: SparkSession, tables_dir: str, step: float = 0.01) -> DataFrame:
-    weights = _example_job(spark, tables_dir, "stream-regression", {"online": step})
+def stream_regression(spark: SparkSession, tables_dir: str, step: float = 0.01,
+                      state_folder: str | None = None) -> DataFrame:
+    weights = _example_job(spark, tables_dir, "stream-regression", {"online": step}, state_folder)
     return weights.select("batch_start", "examples", "weights")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import vectors as V
 from tessera.session import run_folder
-from tessera.sources.sinks import stamped, vector_text, write_text
+from tessera.sources.sinks import stamped, vector_text, write_table, write_text
 from tessera.sources.tables import read_table
 
 SVD_K = 300
@@ -47,14 +48,15 @@ def matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def center_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _, _ = keyed(spark, tables_dir)
+    """The centred vectors.  Lines are parsed once: every later pass reads the stored rows."""
+    rows = write_table(keyed(spark, tables_dir)[0], f"{run_folder(spark, 'parsed-vectors')}/rows")
     return V.center(rows).select("key", "id", "features")
 
 
 def vector_svd(spark: SparkSession, tables_dir: str, k: int = SVD_K) -> DataFrame:
     centred = center_vectors(spark, tables_dir)
     dec = V.decompose(centred, k)
-    sigma = dec.singular_values()
+    sigma = np.sort(dec.projected_lengths(centred))[::-1]
     return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sigma)], "i int, sigma double")
 
 

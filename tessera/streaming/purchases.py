@@ -2,9 +2,8 @@
 
 The feed is read with ``readStream`` and an explicit schema, so any file,
 Kafka or socket source with the same columns can stand in.  A batch is the
-10-second interval of ``received_at``.  Delivered-twice rows share their seq
-and are removed by stateful deduplication under a watermark, whose delay
-bounds both the state and how late a row may arrive.
+10-second interval of ``received_at``.  Rows that are sent twice count once, and
+late rows count in the batch of their arrival time, however late they come.
 
 Each micro-batch writes its results under its own epoch id with overwrite,
 so a batch replayed after a failure replaces, never adds to, its output.
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import purchases as P
+from tessera.streaming.delivery import deliver_once
 
 FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
@@ -27,7 +27,6 @@ FEED_SCHEMA = T.StructType([
 ])
 
 BATCH_SECONDS = 10
-LATE_DELAY = "30 minutes"
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -39,18 +38,20 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.load(source)
 
 
-def checked_stream(feed: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
-    """One row per seq (stateful, watermark-bounded), parsed, with ``batch_start``."""
-    unique = (feed.withWatermark("received_at", delay)
-              .dropDuplicatesWithinWatermark(["seq"]))
-    parsed = P.parse_purchase_lines(unique)
+def checked_stream(feed: DataFrame) -> DataFrame:
+    """The feed's rows, parsed, with ``batch_start``."""
+    parsed = P.parse_purchase_lines(feed)
     return parsed.withColumn("batch_start", P.batch_start(F.col("received_at"), BATCH_SECONDS))
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None, output_mode: str = "append"):
-    """Start a ``foreachBatch`` query and, for ``available_now``, wait until it is done."""
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+                processing_time: str | None = None):
+    """Start a ``foreachBatch`` query and, for ``available_now``, wait until it is done.
+
+    The handler gets every ``seq`` of the stream once.  The checkpoint folder also keeps which
+    ones it has had, so a query that starts again on it goes on where it stopped.
+    """
+    writer = (stream.writeStream.foreachBatch(deliver_once(handler, f"{checkpoint}/delivered"))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -107,6 +108,7 @@ PARTIAL_SCHEMA = T.StructType([
 def summary_handler(out: str):
     """Per micro-batch: store partial counts, then publish the summaries of the batches it touched.
 
+    Bad lines go to ``<out>/quarantine`` with the reason.
     Partials are kept per (10-second batch, user, product), partitioned by
     hour; invalid rows mark their batch with a count of 0.  The touched
     batches are re-summarised from all their partials (late rows included)
@@ -115,6 +117,7 @@ def summary_handler(out: str):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        P.quarantined(batch).write.mode("overwrite").parquet(_epoch_path(f"{out}/quarantine", epoch))
         valid = F.col("reason").isNull()
         partial = (batch.groupBy("batch_start", "user", "product")
                    .agg(F.count(F.when(valid, 1)).alias("n"),
@@ -173,29 +176,21 @@ def fold_summaries(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- running totals per buyer ------------------------------------------------
 
-def user_totals_stream(checked: DataFrame) -> DataFrame:
-    """Streaming aggregation per user; state lives in the query's checkpoint."""
-    return (checked.where(F.col("reason").isNull())
-            .groupBy("user").agg(F.count(F.lit(1)).alias("purchases"),
-                                 F.sum("price").alias("revenue")))
-
-
 def totals_handler(out: str):
-    """Per micro-batch (update mode): the users whose totals changed, stamped with the epoch."""
+    """Per micro-batch: what each of its users bought in it."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("version", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
-            _epoch_path(out, epoch))
+        (batch.where(F.col("reason").isNull()).groupBy("user")
+         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
+         .write.mode("overwrite").parquet(_epoch_path(out, epoch)))
 
     return handle
 
 
 def fold_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published totals of every user."""
-    updates = spark.read.parquet(out).drop("epoch")
-    latest = updates.groupBy("user").agg(F.max_by(F.struct("purchases", "revenue"), "version").alias("t"))
-    return latest.select("user", F.col("t.purchases").cast("bigint").alias("purchases"),
-                         F.col("t.revenue").cast(P.MONEY).alias("revenue"))
+    """Every user's totals over all micro-batches so far."""
+    return spark.read.parquet(out).groupBy("user").agg(
+        F.sum("purchases").cast("bigint").alias("purchases"), F.sum("revenue").cast(P.MONEY).alias("revenue"))
 
 
 def line_stream(spark: SparkSession, source: str, fmt: str = "text", host: str | None = None,
@@ -204,8 +199,3 @@ def line_stream(spark: SparkSession, source: str, fmt: str = "text", host: str |
     if fmt == "socket":
         return spark.readStream.format("socket").option("host", host).option("port", port).load()
     return spark.readStream.text(source)
-
-
-def typed_purchases(lines: DataFrame) -> DataFrame:
-    """``user, product, price`` from a stream (or table) of ``value`` lines."""
-    return P.parse_purchase_lines(lines.withColumnRenamed("value", "line"))

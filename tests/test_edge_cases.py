@@ -265,3 +265,31 @@ def test_grouped_binary_metrics_equal_single_models(spark):
                 assert many[model][col] is None
             else:
                 assert abs(one[col] - many[model][col]) < 1e-12
+
+
+def test_a_post_that_loses_every_token_keeps_its_row(spark):
+    from tessera.operators import text as X
+    # Invented posts: one holds a single rare word, one is empty, one is null.
+    rows = [("board-train/a/1", "zebra"), ("board-train/a/2", "common common"), ("board-test/b/3", "zebra common"),
+            ("board-test/b/4", ""), ("board-test/b/5", None)]
+    posts = spark.createDataFrame(rows, "path string, text string")
+    rare = spark.createDataFrame([("zebra", 1)], "token string, n long")
+    got = {r["path"][-1]: r["tokens"] for r in X.tokenize(posts, rare).collect()}
+    assert got == {"1": [], "2": ["common", "common"], "3": ["common"], "4": [], "5": []}
+
+
+def test_a_blank_last_piece_is_bad_and_an_empty_one_is_dropped(spark):
+    from tessera.operators import features as FT
+    lines = spark.createDataFrame([("1,2, ,",), ("1,2,,",)], "line string")
+    got = {r["line"]: (r["features"], r["reason"]) for r in FT.label_first(lines).collect()}
+    assert got == {"1,2, ,": (None, "not_numeric"), "1,2,,": ([2.0], None)}
+
+
+def test_singular_values_of_fewer_rows_than_columns_end_in_exact_zeros(spark):
+    import numpy as np
+    from tessera.operators import vectors as V
+    x = np.random.default_rng(3).normal(size=(5, 8))
+    rows = V.center(spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>"))
+    sigma = V.decompose(rows, 8).projected_lengths(rows)
+    want = np.linalg.svd(x - x.mean(axis=0), compute_uv=False)
+    assert np.allclose(sigma[:4], want[:4]) and (sigma[4:] == 0).all()

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.operators import purchases as P
+from tessera.plans import streams
 from tessera.streaming import purchases as SP
 from tessera.streaming import regression as SR
 
@@ -79,8 +80,7 @@ def test_user_totals_survive_a_restart(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
-        stream = SP.user_totals_stream(SP.checked_stream(SP.feed_stream(spark, src, 1)))
-        SP.run_batches(stream, SP.totals_handler(out), ckpt, output_mode="update")
+        SP.run_batches(SP.checked_stream(SP.feed_stream(spark, src, 1)), SP.totals_handler(out), ckpt)
 
     run()
     first = {r["user"]: (r["purchases"], str(r["revenue"])) for r in SP.fold_totals(spark, out).collect()}
@@ -134,9 +134,8 @@ def test_online_regression_equals_sequential_numpy(spark, tmp_path):
     starts = [t - timedelta(seconds=t.second % 10, microseconds=t.microsecond) for t in times + [times[0]]]
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     feed = SP.feed_stream(spark, src, 1)
-    unique = feed.withWatermark("received_at", "30 minutes").dropDuplicatesWithinWatermark(["seq"])
     steps = {"slow": 0.01, "fast": 1.0}
-    SP.run_batches(SR.checked_examples(unique), SR.regression_handler(spark, out, steps), ckpt)
+    SP.run_batches(SR.checked_examples(feed), SR.regression_handler(spark, out, steps), ckpt)
     got = SR.fold_weights(spark, out).collect()
     for name, step in steps.items():
         want = numpy_online(np.asarray(x_all, float), np.asarray(y_all, float),
@@ -160,3 +159,25 @@ def test_replayed_batch_id_replaces_its_output(spark, tmp_path):
     handle(batch, 0)
     got = SP.fold_summaries(spark, out).collect()
     assert [(r["purchases"], str(r["revenue"])) for r in got] == [(2, "3.50")]
+
+
+def test_jobs_keep_rows_that_come_hours_late_and_go_on_after_a_stop(spark, tmp_path):
+    # Invented purchases out of time order; the second file set arrives between two runs.
+    tables, cols = tmp_path / "tables", ["seq", "received_at", "line"]
+    feed = str(tables / "purchase_feed.parquet")
+    write_batch(feed, "a.parquet", [(7, T0 + timedelta(hours=5), "ann,Cover,1.00")], cols)
+    write_batch(feed, "b.parquet", [(8, T0 + timedelta(hours=9), "bob,Case,2.50"), (9, T0, "n/a")], cols)
+    jobs = {name: getattr(streams, name) for name in
+            ("stream_user_totals", "stream_batch_summary", "stream_purchase_preview")}
+    for name, job in jobs.items():
+        job(spark, str(tables), state_folder=str(tmp_path / name))
+    write_batch(feed, "c.parquet", [(1, T0 + timedelta(minutes=2), "cy,Case,2.50"),
+                                    (7, T0 + timedelta(hours=5), "ann,Cover,1.00")], cols)
+    got = {name: job(spark, str(tables), state_folder=str(tmp_path / name)).collect() for name, job in jobs.items()}
+    totals = {r["user"]: (r["purchases"], str(r["revenue"])) for r in got["stream_user_totals"]}
+    assert totals == {"ann": (1, "1.00"), "bob": (1, "2.50"), "cy": (1, "2.50")}
+    assert sorted(tuple(r) for r in got["stream_batch_summary"]) == sorted(
+        tuple(r) for r in batch_expected(spark, feed).collect())
+    assert sorted(r["seq"] for r in got["stream_purchase_preview"]) == [1, 7, 8]
+    bad = spark.read.parquet(str(tmp_path / "stream_batch_summary" / "out" / "quarantine")).collect()
+    assert [r["seq"] for r in bad] == [9]
