@@ -106,8 +106,9 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_c
     own; a null size counts as 0.  The draw depends on the seed, the id and the size alone, so
     a rerun takes the same documents; rows equal in both are interchangeable.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                        F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"))
+    # Two passes follow; stored sizes spare the second one from counting words again.
+    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+                               F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size")), "sizes")
     targets = source_targets(sized, weights, budget, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     blocks = F.ceil(F.col("n_docs") / BLOCK_ROWS)
