@@ -14,33 +14,17 @@ from pyspark.sql import functions as F
 from tessera.operators.numbering import dense_index
 
 
-INT_MAX = 2**31 - 1
-
-
 class IndexedRatings:
     """Ratings with int ``u``/``f`` ids for ALS and the two id dictionaries.
 
-    One aggregate checks the id ranges.  Ids that already fit a non-negative
-    int are used as they are (a cast each way, no join); otherwise they are
-    mapped to dense indices by a distributed numbering and joined back.
+    ALS places and seeds its factors by id.  Ids are therefore always mapped to their rank, so
+    predictions depend on the order of the ids, not on how large they are.
     """
 
     def __init__(self, ratings: DataFrame):
-        bounds = ratings.agg(F.min("user_id").alias("u0"), F.max("user_id").alias("u1"),
-                             F.min("film_id").alias("f0"), F.max("film_id").alias("f1")).first()
-        self.direct = all(b is not None for b in bounds) and bounds["u0"] >= 0 and bounds["f0"] >= 0 \
-            and bounds["u1"] <= INT_MAX and bounds["f1"] <= INT_MAX
-        if self.direct:
-            self.users = ratings.select("user_id").distinct().select(
-                "user_id", F.col("user_id").cast("int").alias("u"))
-            self.films = ratings.select("film_id").distinct().select(
-                "film_id", F.col("film_id").cast("int").alias("f"))
-            self.rows = ratings.withColumn("u", F.col("user_id").cast("int")).withColumn(
-                "f", F.col("film_id").cast("int"))
-        else:
-            self.users = dense_index(ratings, "user_id", "u")
-            self.films = dense_index(ratings, "film_id", "f")
-            self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
+        self.users = dense_index(ratings, "user_id", "u")
+        self.films = dense_index(ratings, "film_id", "f")
+        self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
 
     def index_pairs(self, pairs: DataFrame) -> DataFrame:
         """Pairs whose user and film are both known get their indices; others drop."""
@@ -61,18 +45,12 @@ def predict(model: ALSModel, indexed_pairs: DataFrame) -> DataFrame:
 
 def factor_tables(model: ALSModel, indexed: IndexedRatings) -> tuple[DataFrame, DataFrame]:
     feats = F.col("features").cast("array<double>").alias("features")
-    if indexed.direct:
-        users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), feats)
-        films = model.itemFactors.select(F.col("id").cast("long").alias("film_id"), feats)
-        return users, films
     users = (model.userFactors.join(indexed.users, F.col("id") == F.col("u")).select("user_id", feats))
     films = (model.itemFactors.join(indexed.films, F.col("id") == F.col("f")).select("film_id", feats))
     return users, films
 
 
 def _map_back(frame: DataFrame, indexed: IndexedRatings, u: str, f: str) -> DataFrame:
-    if indexed.direct:
-        return frame.withColumn("user_id", F.col(u).cast("long")).withColumn("film_id", F.col(f).cast("long"))
     return (frame.join(indexed.users, F.col(u) == indexed.users["u"])
             .join(indexed.films, F.col(f) == indexed.films["f"]))
 

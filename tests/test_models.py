@@ -234,6 +234,18 @@ def test_elbow_and_kmeans_laws(spark, small_dir):
         assert abs(r["distance"] - d[r["cluster"]]) < 1e-9
 
 
+def test_predictions_do_not_depend_on_the_size_of_ids(spark, small_dir):
+    from tessera.operators import recommend as RC
+    from tessera.plans.ratings import current
+    ratings = current(spark, small_dir).where("user_id % 5 = 0")
+    large = ratings.withColumns({c: F.col(c) + (1 << 33) for c in ("user_id", "film_id")})
+    one, two = ({(r["user_id"] % (1 << 33), r["film_id"] % (1 << 33)): r["prediction"]
+                 for r in RC.predict(RC.fit_als(indexed, 3, 3), indexed.rows).collect()}
+                for indexed in map(RC.IndexedRatings, (ratings, large)))
+    assert one and one.keys() == two.keys()
+    assert np.allclose([one[k] for k in one], [two[k] for k in one], atol=1e-3)
+
+
 def test_recommendation_scores_are_model_predictions(spark, small_dir):
     from tessera.operators import recommend as RC
     from tessera.plans.ratings import current
