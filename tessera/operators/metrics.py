@@ -68,7 +68,7 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
 
 def multiclass_metrics(pred: DataFrame, label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
-    """Count, accuracy and weighted F1 (weights are true-class shares) from confusion counts."""
+    """Count, accuracy, weighted recall and weighted F1 (weights are true-class shares) from confusion counts."""
     conf = pred.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("c"))
     hit = F.when(F.col(label) == F.col(prediction), F.col("c")).otherwise(0)
     per_true = conf.groupBy(F.col(label).alias("k")).agg(
@@ -81,6 +81,7 @@ def multiclass_metrics(pred: DataFrame, label: str = "label",
     return per_class.agg(
         F.sum("actual").cast("bigint").alias("n"),
         (F.sum("tp") / F.sum("actual")).alias("accuracy"),
+        (F.sum(F.col("actual") * r) / F.sum("actual")).alias("weighted_recall"),
         (F.sum(F.col("actual") * f1) / F.sum("actual")).alias("weighted_f1"))
 
 

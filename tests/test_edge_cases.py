@@ -225,6 +225,7 @@ def test_multiclass_metrics(spark):
     f1 = {0: 2 * 1 * (2 / 3) / (1 + 2 / 3), 1: 2 * (1 / 3) * 1 / (1 / 3 + 1), 2: 2 * 1 * 0.5 / 1.5}
     want = (3 * f1[0] + 1 * f1[1] + 2 * f1[2]) / 6
     assert m["n"] == 6 and abs(m["accuracy"] - 4 / 6) < 1e-12 and abs(m["weighted_f1"] - want) < 1e-12
+    assert abs(m["weighted_recall"] - (3 * (2 / 3) + 1 * 1 + 2 * 0.5) / 6) < 1e-12
 
 
 def test_batch_start_is_ten_second_floor(spark):
