@@ -6,12 +6,14 @@ depends on the longest text it meets, never on how many rows a batch has.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
@@ -48,11 +50,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on a lost executor, and row ids
     given before the write keep their rows.
     """
-    folder = run_folder(df.sparkSession, job)
+    return _written(df, run_folder(df.sparkSession, job))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`stored` whose tables are deleted when the block ends.
+
+    What leaves the block must have been stored elsewhere before.
+    """
+    folder, numbers = run_folder(spark, "temporary"), count()
+    try:
+        yield lambda df, name: _written(df, f"{folder}/{name}-{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def free_name(taken: Iterable[str], name: str) -> str:
     """``name``, with underscores added until no given column has it (in any letter case)."""
     lower = {column.lower() for column in taken}
