@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import NUMBER, WS_CLASS, first_invalid, strip_ws
+from tessera.operators.metrics import binary_metrics_by
 
 PAGE_FIELDS = 27
 PAGE_FEATURES = 22
@@ -98,14 +99,31 @@ def rental_features(rentals: DataFrame) -> DataFrame:
                     F.array(*[F.col(c).cast("double") for c in names]).alias("features")))
 
 
-def failure_rows(lines: DataFrame, negative: str = "neg", missing: str = "na") -> DataFrame:
+def failure_rows(lines: DataFrame, negative: str = "neg", missing: str = "na",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Label 0 for exactly ``negative`` in the first field, else 1; unreadable readings are 0."""
     parts = F.split(F.col("line"), ",", -1)
     label = F.when(F.get(parts, 0) == negative, 0.0).otherwise(1.0)
     values = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda f: F.when(
         F.lower(f) == missing, F.lit(0.0)).when(
         f.rlike(NUMBER), f.try_cast("double")).otherwise(F.lit(0.0)))
-    return lines.select(label.alias("label"), values.alias("features"))
+    return lines.select(label.alias("label"), values.alias("features"), *keep)
+
+
+def failure_signals(lines: DataFrame) -> DataFrame:
+    """How well each reading alone tells failures from the rest: ``feature, missing, auc``.
+
+    ``auc`` is the chance that a failing line has the larger value, ties counting half; null if
+    one of the two labels is absent.  Unreadable readings count as 0, as in ``failure_rows``.
+    """
+    unreadable = F.transform(F.slice(F.split("line", ",", -1), 2, 1 << 30), lambda f: ~f.rlike(NUMBER))
+    readings = (failure_rows(lines.withColumn("unreadable", unreadable), keep=("unreadable",))
+                .select("label", F.posexplode(F.arrays_zip("features", "unreadable")).alias("feature", "reading"))
+                .select("feature", "label", F.col("reading.features").alias("score"),
+                        F.col("reading.unreadable").alias("unreadable")))
+    missing = readings.groupBy("feature").agg(F.count_if("unreadable").alias("missing"))
+    areas = binary_metrics_by(readings, "feature").select("feature", F.col("roc_auc").alias("auc"))
+    return missing.join(areas, "feature").select("feature", "missing", "auc")
 
 
 def label_first(lines: DataFrame) -> DataFrame:

@@ -85,6 +85,30 @@ def multiclass_metrics(pred: DataFrame, label: str = "label",
         (F.sum(F.col("actual") * f1) / F.sum("actual")).alias("weighted_f1"))
 
 
+def class_report(pred: DataFrame, classes: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Counts, precision, recall and F1 of each of ``classes``, and a null row with sums and weighted means.
+
+    Rows whose true class is not listed stay out.  A quotient with divisor 0 is 0.
+    """
+    conf = (pred.join(classes, label, "left_semi").groupBy(label, prediction).agg(F.count("*").alias("c")))
+    sides = (conf.select(label, F.col("c").alias("docs"), F.lit(0).alias("predicted"),
+                         F.when(F.col(label) == F.col(prediction), F.col("c")).otherwise(0).alias("correct"))
+             .union(conf.select(prediction, F.lit(0), "c", F.lit(0)))
+             .union(classes.select(label, F.lit(0), F.lit(0), F.lit(0))))
+    counts = ["docs", "predicted", "correct"]
+    each = sides.groupBy(label).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
+
+    each = (each.withColumn("precision", ratio(F.col("correct"), F.col("predicted")))
+            .withColumn("recall", ratio(F.col("correct"), F.col("docs")))
+            .withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))))
+    means = [F.try_divide(F.sum(F.col(c) * F.col("docs")), F.sum("docs")).alias(c) for c in ("precision", "recall", "f1")]
+    total = each.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts], *means)
+    return each.unionByName(total, allowMissingColumns=True)
+
+
 def binary_metrics_by(scored: DataFrame, by: str, score: str = "score", label: str = "label",
                       threshold: Column | float = 0.5) -> DataFrame:
     """``binary_metrics`` for many models at once, one row per value of ``by``.

@@ -117,6 +117,23 @@ def purchase_summary(purchases: DataFrame, keys: list[str] | None = None,
         F.coalesce("top_n", F.lit(0)).cast("bigint").alias("top_n"))
 
 
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Common buyers and lift of every pair of products that somebody bought both of.
+
+    Buyers count once per product, so a person adds at most one row per pair, however often
+    they buy.  Lift compares the common buyers with those expected if purchases were independent.
+    """
+    bought = purchases.select("user", "product").distinct()
+    n_users = bought.agg(F.count_distinct("user")).first()[0]
+    pairs = (bought.withColumnRenamed("product", "product_a")
+             .join(bought.withColumnRenamed("product", "product_b"), "user")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("buyers")))
+    each = bought.groupBy("product").agg(F.count("*").alias("n"))
+    return (pairs.join(each.toDF("product_a", "a"), "product_a").join(each.toDF("product_b", "b"), "product_b")
+            .select("product_a", "product_b", "buyers",
+                    (F.col("buyers") * F.lit(float(n_users)) / (F.col("a").cast("double") * F.col("b"))).alias("lift")))
+
+
 def approx_hourly_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Purchases and HyperLogLog++ distinct buyers per hour of arrival (UTC hours)."""
     return (purchases

@@ -8,7 +8,7 @@ mapped back on output.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import dense_index
@@ -21,9 +21,10 @@ class IndexedRatings:
     predictions depend on the order of the ids, not on how large they are.
     """
 
-    def __init__(self, ratings: DataFrame):
-        self.users = dense_index(ratings, "user_id", "u")
-        self.films = dense_index(ratings, "film_id", "f")
+    def __init__(self, ratings: DataFrame, users: DataFrame | None = None, films: DataFrame | None = None):
+        """``users`` and ``films`` are the dictionaries stored with a saved model; by default they are made."""
+        self.users = users if users is not None else dense_index(ratings, "user_id", "u")
+        self.films = films if films is not None else dense_index(ratings, "film_id", "f")
         self.rows = ratings.join(self.users, "user_id").join(self.films, "film_id")
 
     def index_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -73,6 +74,27 @@ def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3,
                     F.col("rec.rating").cast("double").alias("score")))
 
 
+def recommend_unrated(model: ALSModel, indexed: IndexedRatings, ratings: DataFrame, k: int = 3) -> DataFrame:
+    """The k highest predicted films per user among those the user hasn't rated: ``user_id, rank, film_id, score, rated``.
+
+    Of a user's best ``k + rated`` films at least k are unrated (all, if fewer exist).  Users are
+    served in groups of similar ``rated``, so the lists together are about as long as the ratings.
+    """
+    rated = ratings.groupBy("user_id").agg(F.count_distinct("film_id").alias("rated"))
+    rated = rated.withColumn("size", F.ceil(F.log2("rated")).cast("int"))
+    best = None
+    for row in rated.select("size").distinct().orderBy("size").collect():  # one row per power of two
+        size = row["size"]
+        part = recommend_for_users(model, indexed, k + 2 ** size, rated.where(F.col("size") == size))
+        best = part if best is None else best.unionByName(part)
+    if best is None:
+        best = recommend_for_users(model, indexed, k)
+    unrated = best.drop("rank").join(ratings.select("user_id", "film_id"), ["user_id", "film_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "film_id")
+    return (unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .join(rated, "user_id").select("user_id", "rank", "film_id", "score", "rated"))
+
+
 def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3,
                         films: DataFrame | None = None) -> DataFrame:
     """The k users with the highest predicted rating for every film (or for ``films``)."""

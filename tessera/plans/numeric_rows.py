@@ -13,6 +13,11 @@ def prepare_failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.failure_rows(read_table(spark, tables_dir, "failure_rows"))
 
 
+def failure_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sensor reading judged alone: does it tell failing trucks from sound ones?"""
+    return FT.failure_signals(read_table(spark, tables_dir, "failure_rows"))
+
+
 def label_first_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.label_first(read_table(spark, tables_dir, "label_lines"))
 

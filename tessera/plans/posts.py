@@ -152,14 +152,6 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TF.idf_weights(train_tf, _train_count(spark, tables_dir))
 
 
-def _probe_posts(tok: DataFrame, weights: DataFrame, per_topic: int) -> DataFrame:
-    """Per topic, the training posts with the smallest paths among those with weights."""
-    with_rows = weights.select("path").distinct()
-    candidates = (tok.where(F.col("split") == TRAIN).select("path", "topic")
-                  .join(with_rows, "path", "left_semi"))
-    return TF.first_per_group(candidates, "topic", "path", per_topic)
-
-
 def _weights(tok: DataFrame, n_train: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """TF-IDF of all posts with IDF from the training posts.
 
@@ -177,22 +169,36 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _weights(tokenized(spark, tables_dir), _train_count(spark, tables_dir))
 
 
+def _stored_tokens(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    rare = write_table(rare_tokens(spark, tables_dir), f"{folder}/rare_tokens")
+    return write_table(X.tokenize(posts(spark, tables_dir), rare), f"{folder}/tokens")
+
+
 def document_similarity(spark: SparkSession, tables_dir: str, per_topic: int = 2) -> DataFrame:
-    """Cosine of TF-IDF vectors for pairs of probe posts (the first training posts per topic)."""
-    tok = tokenized(spark, tables_dir)
-    weights = _weights(tok, _train_count(spark, tables_dir))
-    return TF.cosine_pairs(weights, _probe_posts(tok, weights, per_topic))
+    """Cosine of TF-IDF vectors for pairs of probe posts (the first training posts per topic).
+
+    Only the IDF needs all training posts; weights are computed for the probes alone.
+    """
+    folder = run_folder(spark, "similarity")
+    tok = _stored_tokens(spark, tables_dir, folder)
+    train = tok.where(F.col("split") == TRAIN)
+    n_train = train.count()
+    idf = TF.idf_weights(TF.hashing_tf(train), n_train)
+    first = TF.first_per_group(train.where(F.size("tokens") > 0), "topic", "path", per_topic)
+    probes = write_table(first, f"{folder}/probes")
+    weights = write_table(TF.tf_idf(TF.hashing_tf(probes), idf, n_train), f"{folder}/weights")
+    return TF.cosine_pairs(weights, probes.select("path", "topic"))
 
 
-def similarity_by_relation(spark: SparkSession, tables_dir: str, per_topic: int = 2) -> DataFrame:
-    """Mean, minimum and maximum cosine of probe pairs within one topic and across topics.
+def similarity_by_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cosine of all pairs of posts within one topic and across topics.
 
-    A planted topic structure shows as a higher mean within topics.
+    A real topic structure shows as a higher mean within topics.
     """
-    pairs = document_similarity(spark, tables_dir, per_topic)
-    return pairs.groupBy("same_topic").agg(
-        F.count(F.lit(1)).alias("pairs"), F.avg("cosine").alias("mean_cosine"),
-        F.min("cosine").alias("min_cosine"), F.max("cosine").alias("max_cosine"))
+    folder = run_folder(spark, "similarity")
+    tok = _stored_tokens(spark, tables_dir, folder)
+    n_train = tok.where(F.col("split") == TRAIN).count()
+    return TF.mean_cosine_by_relation(write_table(_weights(tok, n_train, carry=("topic",)), f"{folder}/weights"))
 
 
 def topic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,6 +259,47 @@ def topic_classification(spark: SparkSession, tables_dir: str,
     return out
 
 
+def save_topic_model(spark: SparkSession, tables_dir: str, folder: str, smoothing: float = 0.1) -> None:
+    """Store all that sorting new posts needs: rare tokens, IDF, number of training posts, topic model."""
+    rare = write_table(rare_tokens(spark, tables_dir), f"{folder}/rare_tokens")
+    tok = write_table(X.tokenize(train_posts(spark, tables_dir), rare), f"{folder}/tokens")
+    n_train = write_table(tok.agg(F.count("*").alias("n")), f"{folder}/n_train").first()["n"]
+    index = write_table(dense_index(tok, "topic"), f"{folder}/topic_index")
+    tf = TF.hashing_tf(tok, carry=("topic",))
+    idf = write_table(TF.idf_weights(tf, n_train), f"{folder}/idf_weights")
+    weights = TF.tf_idf(tf, idf, n_train, carry=("topic",))
+    write_table(TF.naive_bayes_fit(weights, tok.select("path", "topic"), index, smoothing), f"{folder}/topic_model")
+
+
+def classify_posts(new_posts: DataFrame, folder: str) -> DataFrame:
+    """``path, prediction, score`` of ``path, text`` rows, from the tables in ``folder`` alone."""
+    spark = new_posts.sparkSession
+    rare, idf, n_train, model = (spark.read.parquet(f"{folder}/{name}")
+                                 for name in ("rare_tokens", "idf_weights", "n_train", "topic_model"))
+    tok = write_table(X.tokenize(new_posts, rare), run_folder(spark, "new-tokens"))
+    weights = TF.tf_idf(TF.hashing_tf(tok), idf, n_train.first()["n"])
+    best = TF.naive_bayes_predict(model, weights, tok).withColumnRenamed("prediction", "index")
+    topics = model.where(F.col("bucket").isNull()).select("index", F.col("topic").alias("prediction"))
+    return best.join(topics, "index", "left").select("path", "prediction", "score")
+
+
+def classify_new_posts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Sort the test posts into topics with the model in ``folder`` (by default one is stored first)."""
+    if folder is None:
+        folder = run_folder(spark, "topic-model")
+        save_topic_model(spark, tables_dir, folder)
+    return classify_posts(posts(spark, tables_dir).where(F.col("split") == TEST).select("path", "text"), folder)
+
+
+def topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the sorted test posts per topic; the row without a topic has the weighted means."""
+    folder = run_folder(spark, "topic-model")
+    save_topic_model(spark, tables_dir, folder)
+    topics = spark.read.parquet(f"{folder}/topic_index").select("topic")
+    test = posts(spark, tables_dir).where(F.col("split") == TEST).select("path", "topic")
+    return M.class_report(classify_new_posts(spark, tables_dir, folder).join(test, "path"), topics, "topic")
+
+
 # ---- word vectors ------------------------------------------------------------
 
 def word_vector_model(spark: SparkSession, tables_dir: str, iterations: int = 1):

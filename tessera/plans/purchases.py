@@ -47,6 +47,11 @@ def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.product_popularity(purchases(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products the same people buy."""
+    return P.bought_together(parse_purchases(spark, tables_dir))
+
+
 def approx_hourly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_hourly_buyers(purchases(spark, tables_dir))
 

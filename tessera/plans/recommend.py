@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tessera.operators import recommend as RC
 from tessera.operators import vectors as V
 from tessera.operators.metrics import regression_metrics
+from tessera.operators.ratings import attach_titles
 from tessera.operators.rows import top_rows
 from tessera.plans.ratings import current, ratings_split
 from tessera.session import run_folder
+from tessera.sources.tables import read_table
 
 RANK, ITERATIONS, REG = 3, 5, 0.01
 
@@ -26,14 +28,20 @@ def _fit_saved(spark: SparkSession, indexed: RC.IndexedRatings, rank: int, itera
     return ALSModel.load(f"{folder}/model")
 
 
-def film_recommender(spark: SparkSession, tables_dir: str, probe=(196, 242)) -> DataFrame:
-    """Rank-3 ALS on all current ratings; writes model, factor tables and an error report."""
-    folder = run_folder(spark, "recommender")
+def film_recommender(spark: SparkSession, tables_dir: str, probe=(196, 242),
+                     folder: str | None = None) -> DataFrame:
+    """Rank-3 ALS on all current ratings; writes model, ids, factor tables and an error report.
+
+    ``folder`` must not exist yet; by default the run makes its own.
+    """
+    folder = folder or run_folder(spark, "recommender")
     ratings = current(spark, tables_dir)
     ratings.write.mode("errorifexists").parquet(f"{folder}/ratings")
     ratings = spark.read.parquet(f"{folder}/ratings")
     indexed = RC.IndexedRatings(ratings)
     model = _fit_saved(spark, indexed, RANK, ITERATIONS, folder)
+    indexed.users.write.mode("errorifexists").parquet(f"{folder}/user_ids")
+    indexed.films.write.mode("errorifexists").parquet(f"{folder}/film_ids")
     users, films = RC.factor_tables(model, indexed)
     users.write.mode("errorifexists").parquet(f"{folder}/user_factors")
     films.write.mode("errorifexists").parquet(f"{folder}/film_factors")
@@ -61,6 +69,27 @@ def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     return RC.recommend_for_users(model, indexed, k)
 
 
+def recommend_from_saved(spark: SparkSession, tables_dir: str, k: int = 3, probe=(196, 242),
+                         folder: str | None = None) -> DataFrame:
+    """k films with titles that each user hasn't rated yet, from the model saved in ``folder``.
+
+    Nothing is trained if ``folder`` is given; else :func:`film_recommender` saves a model first.
+    The predicted rating of the ``probe`` pair, null if either id is unknown, is written as a report.
+    """
+    if folder is None:
+        folder = run_folder(spark, "recommender")
+        film_recommender(spark, tables_dir, probe, folder)
+    model = ALSModel.load(f"{folder}/model")
+    ratings = current(spark, tables_dir)
+    indexed = RC.IndexedRatings(ratings, *(spark.read.parquet(f"{folder}/{name}") for name in ("user_ids", "film_ids")))
+    pair = spark.createDataFrame([probe], "user_id long, film_id long")
+    (RC.predict(model, indexed.index_pairs(pair)).agg(F.max("prediction").alias("prediction"))
+     .write.mode("errorifexists").parquet(run_folder(spark, "predicted-pair")))
+    best = RC.recommend_unrated(model, indexed, ratings, k)
+    return attach_titles(best, read_table(spark, tables_dir, "film_titles")).select(
+        "user_id", "rank", "film_id", "title", "score", "rated")
+
+
 def recommend_users_for_films(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k users with the highest predicted rating for every film."""
     indexed = RC.IndexedRatings(current(spark, tables_dir))

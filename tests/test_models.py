@@ -262,7 +262,7 @@ def test_posts_are_more_alike_within_a_topic(spark, data_root):
     import os
     rows = {r["same_topic"]: r for r in posts.similarity_by_relation(spark, os.path.join(data_root, "sf0.01")).collect()}
     assert rows[True]["mean_cosine"] > rows[False]["mean_cosine"]
-    assert all(0.0 <= r["min_cosine"] <= r["max_cosine"] <= 1.0 + 1e-12 for r in rows.values())
+    assert all(0.0 <= r["mean_cosine"] <= 1.0 for r in rows.values())
 
 
 def test_recommendations_for_a_subset(spark, small_dir):

@@ -11,6 +11,7 @@ QUERIES = {
     "parse_purchases": purchases.parse_purchases,
     "purchase_summary": purchases.purchase_summary,
     "product_popularity": purchases.product_popularity,
+    "bought_together": purchases.bought_together,
     "parse_examples": examples.parse_examples,
     "parse_page_rows": pages.parse_page_rows,
     "feature_stats": pages.feature_stats,
@@ -26,6 +27,7 @@ QUERIES = {
     "k_fold_ratings": ratings.k_fold_ratings,
     "rental_features": rentals.rental_features,
     "prepare_failure_rows": numeric_rows.prepare_failure_rows,
+    "failure_signals": numeric_rows.failure_signals,
     "label_first_rows": numeric_rows.label_first_rows,
     "word_count": posts.word_count,
     "line_audit": posts.line_audit,
