@@ -11,7 +11,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.numbering import dense_index
+from tessera.operators.numbering import dense_index, global_row_number
 
 
 class IndexedRatings:
@@ -95,6 +95,38 @@ def recommend_unrated(model: ALSModel, indexed: IndexedRatings, ratings: DataFra
             .join(rated, "user_id").select("user_id", "rank", "film_id", "score", "rated"))
 
 
+def most_rated_unrated(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, film_id``: the k most rated films that each user hasn't rated, ties to the smaller id.
+
+    They are among the first ``k + rated`` films of the one list of most rated films, so each
+    user meets only that many.
+    """
+    counts = ratings.groupBy("film_id").agg(F.count("*").alias("n"))
+    places = global_row_number(counts, [F.desc("n"), F.col("film_id")], name="place").select("place", "film_id")
+    rated = ratings.groupBy("user_id").agg(F.count("*").alias("rated"))
+    near = rated.select("user_id", F.explode(F.sequence(F.lit(1), F.col("rated") + k)).alias("place"))
+    unrated = (near.join(places, "place")
+               .join(ratings.select("user_id", "film_id"), ["user_id", "film_id"], "left_anti"))
+    order = Window.partitionBy("user_id").orderBy("place")
+    return (unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "film_id"))
+
+
+def mean_average_precision(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+    """``users, map`` of ranked lists (``user_id, rank, film_id``) against the ``relevant`` pairs.
+
+    A user's average precision is the sum of the precision at each hit, divided by k or the
+    number of relevant films, if smaller.  Users without a hit count as 0.
+    """
+    order = Window.partitionBy("user_id").orderBy("rank")
+    hits = (lists.join(relevant.select("user_id", "film_id"), ["user_id", "film_id"], "left_semi")
+            .withColumn("nth", F.row_number().over(order))
+            .groupBy("user_id").agg(F.sum(F.col("nth") / F.col("rank")).alias("total")))
+    wanted = relevant.groupBy("user_id").agg(F.least(F.count("*"), F.lit(k)).alias("most"))
+    return wanted.join(hits, "user_id", "left").agg(
+        F.count("*").alias("users"), F.avg(F.coalesce("total", F.lit(0.0)) / F.col("most")).alias("map"))
+
+
 def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3,
                         films: DataFrame | None = None) -> DataFrame:
     """The k users with the highest predicted rating for every film (or for ``films``)."""

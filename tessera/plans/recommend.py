@@ -15,6 +15,7 @@ from tessera.operators.ratings import attach_titles
 from tessera.operators.rows import top_rows
 from tessera.plans.ratings import current, ratings_split
 from tessera.session import run_folder
+from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
 RANK, ITERATIONS, REG = 3, 5, 0.01
@@ -109,6 +110,32 @@ def recommender_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(scored)
 
 
+def ranking_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Mean average precision on held-out ratings: the recommender against the most rated films."""
+    split = write_table(ratings_split(spark, tables_dir), run_folder(spark, "ratings-split"))
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").join(train.select("user_id"), "user_id", "left_semi")
+    indexed = RC.IndexedRatings(train)
+    model = RC.fit_als(indexed, RANK, ITERATIONS, REG)
+    lists = {"recommender": RC.recommend_unrated(model, indexed, train, k), "most_rated": RC.most_rated_unrated(train, k)}
+    parts = [RC.mean_average_precision(ranked, test, k).select(F.lit(name).alias("model"), "users", "map")
+             for name, ranked in lists.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def film_groups(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """All films grouped by their rank-5 factors, with titles and genres to see what a group means."""
+    ratings = current(spark, tables_dir)
+    indexed = RC.IndexedRatings(ratings)
+    _, films = RC.factor_tables(RC.fit_als(indexed, 5, 10, REG), indexed)
+    films = write_table(films, run_folder(spark, "film-factors"))
+    _, grouped = V.kmeans(films, k)
+    counts = ratings.groupBy("film_id").agg(F.count("*").alias("ratings"))
+    titles = read_table(spark, tables_dir, "film_titles").select("film_id", "title", "genres")
+    return (grouped.join(counts, "film_id").join(titles, "film_id", "left")
+            .select("film_id", "title", "genres", "ratings", F.col("features").alias("factors"), "cluster", "distance"))
+
+
 def film_factor_elbow(spark: SparkSession, tables_dir: str, ks=(2, 3, 5, 10, 20)) -> DataFrame:
     """k-means cost of rank-5 film factors for several k, over one cached factor table.
 

@@ -1,6 +1,6 @@
 """Jobs that serve from stored models, against what the fitting jobs and plain Python say."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 
 from tessera.operators import tfidf
 from tessera.plans import posts, recommend
-from tessera.plans.ratings import current
+from tessera.plans.ratings import current, ratings_split
 
 
 def test_saved_recommender_lists_the_best_unrated_films(spark, small_dir, tmp_path):
@@ -30,6 +30,34 @@ def test_saved_recommender_lists_the_best_unrated_films(spark, small_dir, tmp_pa
         assert np.allclose([r["score"] for r in rows], best, atol=1e-4)
 
 
+def test_ranking_quality_of_the_most_rated_films(spark, small_dir):
+    train, test = defaultdict(set), defaultdict(set)
+    for r in ratings_split(spark, small_dir).collect():
+        (train if r["split"] == "train" else test)[r["user_id"]].add(r["film_id"])
+    counts = Counter(f for films in train.values() for f in films)
+    order = sorted(counts, key=lambda f: (-counts[f], f))
+    found = []
+    for user in train.keys() & test.keys():
+        hits, total = 0, 0.0
+        for rank, film in enumerate([f for f in order if f not in train[user]][:10], 1):
+            if film in test[user]:
+                hits += 1
+                total += hits / rank
+        found.append(total / min(10, len(test[user])))
+    got = {r["model"]: r for r in recommend.ranking_quality(spark, small_dir).collect()}
+    assert got["most_rated"]["users"] == got["recommender"]["users"] == len(found)
+    assert got["most_rated"]["map"] == pytest.approx(np.mean(found)) and 0 <= got["recommender"]["map"] <= 1
+
+
+def test_film_groups_hold_every_rated_film_once(spark, small_dir):
+    rows = recommend.film_groups(spark, small_dir).collect()
+    factors, cluster = np.array([r["factors"] for r in rows]), np.array([r["cluster"] for r in rows])
+    assert len({r["film_id"] for r in rows}) == len(rows) == current(spark, small_dir).select("film_id").distinct().count()
+    assert np.isfinite(factors).all()
+    spread = ((factors - factors.mean(axis=0)) ** 2).sum()
+    assert sum(r["distance"] ** 2 for r in rows) <= spread + 1e-9 and set(cluster) <= set(range(5))
+
+
 def test_stored_topic_model_agrees_with_the_fitted_one(spark, small_dir):
     report = {r["topic"]: r for r in posts.topic_report(spark, small_dir).collect()}
     fitted = {r["features"]: r for r in posts.topic_classification(spark, small_dir).collect()}["tfidf"]
