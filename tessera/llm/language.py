@@ -20,76 +20,85 @@ from tessera.llm.trigrams import CODES, letter_symbols, trigram_codes, trigram_c
 
 UNKNOWN = "und"
 STEPS = 12
-NEAREST = 8
 
 
 @dataclass
 class LanguageModel:
-    """Profiles: ``row_of`` maps a trigram code to its row of ``log_p`` (one column per language)."""
+    """Profiles, stored by trigram, with an entry only for the languages that have the trigram.
+
+    ``row_of`` maps a trigram code to its row; the entries of row r are ``first[r]`` to ``first[r + 1]``
+    of ``column`` (the language) and ``log_p``.  ``unseen`` is each language's value for all other trigrams.
+    """
 
     languages: list[str]
     row_of: np.ndarray
+    first: np.ndarray
+    column: np.ndarray
     log_p: np.ndarray
+    unseen: np.ndarray
+
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """Log-probabilities of trigrams (rows) by language."""
+        start, end = self.first[self.row_of[codes]], self.first[self.row_of[codes] + 1]
+        size = end - start
+        at = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+        out = np.tile(self.unseen, (len(codes), 1))
+        out[np.repeat(np.arange(len(codes)), size), self.column[at]] = self.log_p[at]
+        return out
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       min_share: float = 0.001, smoothing: float = 0.5) -> LanguageModel:
+                       smoothing: float = 0.5) -> LanguageModel:
     """Count the trigrams of every labelled text; rows without a language are left out.
 
-    ``min_share`` is the least share of all trigrams that a label needs to count as a
-    language.  It bounds the number of profiles (1,000 by default), so that the model's
-    size doesn't grow with the corpus.
+    Every label with a letter in its texts gets a profile, however rare it is.
     """
-    counts = trigram_counts(labelled.where(F.col(lang_col).isNotNull()), text_col, lang_col,
-                            letter_symbols).where("code != 0")
-    counts = counts.persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(r["grp"] for r in counts.groupBy("grp").agg(F.sum("n").alias("n"))
-                       .where(F.col("n") >= min_share * total).collect())
-    table = counts.where(F.col("grp").isin(languages)).toPandas()
-    counts.unpersist()
-    codes = np.unique(table["code"].to_numpy(np.int64))
+    table = trigram_counts(labelled.where(F.col(lang_col).isNotNull()), text_col, lang_col,
+                           letter_symbols).where("code != 0").toPandas().sort_values(["code", "grp"])
+    languages = sorted(table["grp"].unique())
+    column = table["grp"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int32)
+    codes, size = np.unique(table["code"].to_numpy(np.int64), return_counts=True)
     row_of = np.full(CODES, len(codes), np.int32)
     row_of[codes] = np.arange(len(codes))
-    n = np.zeros((len(codes) + 1, len(languages)))
-    column = {name: i for i, name in enumerate(languages)}
-    n[row_of[table["code"].to_numpy(np.int64)], table["grp"].map(column).to_numpy(np.int64)] = table["n"]
-    log_p = np.log((n + smoothing) / (n.sum(axis=0) + smoothing * len(n))).astype(np.float32)
-    return LanguageModel(languages, row_of, log_p)
+    first = np.concatenate([[0], np.cumsum(size), [len(table)]]).astype(np.int64)
+    n = table["n"].to_numpy(np.float64)
+    total = np.bincount(column, n, len(languages)) + smoothing * (len(codes) + 1)
+    return LanguageModel(languages, row_of, first, column, np.log((n + smoothing) / total[column]).astype(np.float32),
+                         np.log(smoothing / total).astype(np.float32))
 
 
-def proportions(log_p: np.ndarray, penalty: float = 6.0) -> np.ndarray:
-    """Each language's share of a text, given the log-likelihoods of its trigrams (rows) by language.
+def proportions(log_p: np.ndarray, counts: np.ndarray, penalty: float = 6.0) -> np.ndarray:
+    """Each language's share of a text, given the log-likelihoods of its distinct trigrams (rows) by
+    language and how often each occurs.
 
     Languages outside the selected set have share 0.
     """
-    single = log_p.sum(axis=0, dtype=np.float64)
-    near = np.argsort(-single, kind="stable")[:NEAREST]
-    like = np.exp(log_p[:, near])
+    single = counts @ log_p.astype(np.float64)
+    like, total = np.exp(log_p), counts.sum()
+    weights = counts.astype(np.float32)
 
     def fit(members: np.ndarray) -> tuple[np.ndarray, float]:
         part = like[:, members]
         share = np.full(len(members), 1 / len(members), np.float32)
         for _ in range(STEPS):
-            share *= (1 / (part @ share)) @ part / len(part)
-        return share, float(np.log(part @ share).sum(dtype=np.float64))
+            share *= (weights / (part @ share)) @ part / total
+        return share, float(counts @ np.log(part @ share).astype(np.float64))
 
     out = np.zeros(log_p.shape[1])
-    cost = penalty * np.log(len(log_p) + 1)
-    chosen, best = np.array([0]), float(single[near[0]])
-    share = np.ones(1)
-    if len(near) > 1:
-        full, most = fit(np.arange(len(near)))
+    cost = penalty * np.log(total + 1)
+    chosen = np.array([np.argmax(single)])
+    best, share = float(single[chosen[0]]), np.ones(1)
+    if len(single) > 1:
+        full, most = fit(np.arange(len(single)))
         if most - best > cost:  # else no set of several languages can pay for itself
             for other in np.argsort(-full, kind="stable"):
                 if other in chosen:
                     continue
                 trial = np.append(chosen, other)
                 trial_share, value = fit(trial)
-                if value - best <= cost:
-                    break
-                chosen, best, share = trial, value, trial_share
-    out[near[chosen]] = share / share.sum()
+                if value - best > cost:
+                    chosen, best, share = trial, value, trial_share
+    out[chosen] = share / share.sum()
     return out
 
 
@@ -111,7 +120,8 @@ def _judge(model: LanguageModel, block: pa.RecordBatch, column: str,
         if not model.languages or not len(own) or not ascii_letter and not _has_letter(texts[i].as_py() or ""):
             out.append({})
             continue
-        share = proportions(model.log_p[model.row_of[own]])
+        found, counts = np.unique(own, return_counts=True)
+        share = proportions(model.look_up(found), counts)
         out.append({model.languages[k]: float(share[k]) for k in np.flatnonzero(share)})
     return out
 
