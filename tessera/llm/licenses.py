@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXTS = Path(__file__).parent / "licence_texts"
-# Lines that name an owner or a title, which differ from copy to copy.
-OWNER_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b(?! notice| holder)|\(c\)|©|all rights reserved).*$"
+# Lines that name an owner or a title, which differ from copy to copy.  Long licences also have
+# running text and list items whose lines start with "copyright" or "(c)"; these stay.
+RUNNING = "notice|holder|law|owner|disclaimer|the|permission|on|interest|resulting|treaty|license|if|are|statement|or|of|and|doctrines"
+OWNER_LINE = (rf"(?m)^[^\p{{L}}\n]*(?:copyright\b(?!\s*$|[-\"'”,.;)]|\s+(?:{RUNNING})s?\b)"
+              r"|\(c\)(?=\s*[<\[{]|[^\n]*\b\d{4}\b)|©).*$")
+# Parts of such lines that new line breaks can move into running text.
+OWNER_PART = r"all\s+rights\s+reserved|<https?://fsf\.org/?>|copyright\s+\(c\)\s+\S+\s+<name\s+of\s+author>"
+# The BSD licences name the owner once more.
+ENDORSER = r"neither the name of .{1,100}? nor the names of"
+# Many copies leave out the advice on how to apply a licence, which follows this line.
+END_OF_TERMS = r"(?is)(end of terms and conditions).*"
 TITLE_LINE = r"\A\s*(?:the )?[^\n]{0,40}\blicen[cs]e\b[^\n]{0,20}\n"
 # Spellings that mean the same in a licence.
 EQUIVALENT = {
@@ -26,8 +35,10 @@ EQUIVALENT = {
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of a text without title, copyright lines, case, punctuation and spelling variants."""
-    out = F.regexp_replace(F.regexp_replace(F.lower(text), OWNER_LINE, ""), TITLE_LINE, "")
+    out = F.regexp_replace(F.lower(text), OWNER_PART, " ")
+    out = F.regexp_replace(F.regexp_replace(out, OWNER_LINE, ""), TITLE_LINE, "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    out = F.regexp_replace(out, ENDORSER, "neither the name of the owner nor the names of")
     for variant, usual in EQUIVALENT.items():
         out = F.replace(out, F.lit(variant), F.lit(usual))
     return F.sha2(out, 256)
@@ -46,7 +57,8 @@ def match_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
     ``licenses`` has the columns ``license, text``; of several names for one text the first
     counts.  Null texts and texts without a word match nothing, and repeated rows stay.
     """
-    known = (licenses.where(F.col("text").rlike(r"\p{L}"))
+    forms = F.array("text", F.regexp_replace("text", END_OF_TERMS, "$1"))
+    known = (licenses.where(F.col("text").rlike(r"\p{L}")).select("license", F.explode(forms).alias("text"))
              .groupBy(canonical_digest(F.col("text")).alias("known")).agg(F.min("license").alias("license")))
     digests = docs.select(F.col(id_col).alias("id"), canonical_digest(F.col(text_col)).alias("digest"))
     return (digests.join(known, F.col("digest") == F.col("known"), "left")
