@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_network, chat, language, mixing, near_duplicates, nearest_vectors, packing, perplexity
-from tessera.llm import licenses, secrets
-from tessera.llm.texts import learn_rows
+from tessera.llm import licenses, secrets, toxicity, vector_codes
+from tessera.llm.texts import learn_rows, stored
 from tessera.sources.tables import read_table
 
 
@@ -90,3 +90,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(learned))
     return language.identify_languages(docs, model).select(
         "doc_id", (~learned).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in four bytes, with its error and the error of all embeddings of its label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    learned = learn_rows("doc_id", 4, 2)
+    index = toxicity.fit_toxicity(docs, labels.where(learned))
+    return toxicity.score_toxicity(docs, index).select(
+        "doc_id", (~learned).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "words")
