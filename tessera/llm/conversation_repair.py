@@ -34,6 +34,7 @@ ADDED = ("user", "user", "assistant", "user")
 END = (0, 4, 2, 0)  # what it costs to end well from each state, by insertions
 FAR = 1 << 40
 BLANKS = " \t\n\v\f\r"
+PIECE = 1 << 20  # bytes of messages that are turned into Python values at once
 
 EDITS = "array<struct<edit: string, times: long, role: string, text: string>>"
 BLOCK = ("turns long, first_turn long, last_turn long, blank long, duplicate long, truncated long, illegal long, "
@@ -190,9 +191,10 @@ def _map_rows(df: DataFrame, function, schema: str, keep: tuple[str, ...]) -> Da
 
     def run(batches):
         for batch in batches:
-            for i in range(batch.num_rows):  # a row holds a whole block, so it is a batch of its own kind
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield pa.RecordBatch.from_pylist([{**{k: row[k] for k in keep}, **function(row)}], schema=arrow)
+            step = max(1, batch.num_rows * PIECE // max(batch.nbytes, 1))  # a row may be a short chat or a large block
+            for start in range(0, batch.num_rows, step):
+                rows = batch.slice(start, step).to_pylist()
+                yield pa.RecordBatch.from_pylist([{k: row[k] for k in keep} | function(row) for row in rows], schema=arrow)
 
     return df.mapInArrow(run, full)
 
