@@ -41,7 +41,7 @@ class ExampleIndex:
 
     idf: dict[str, float]
     maxima: np.ndarray  # word x block
-    weights: dict[int, dict[int, np.ndarray]]  # word -> block -> weight of each vector in it
+    weights: np.ndarray  # word x block x place in the block
     votes: np.ndarray
     sizes: np.ndarray
     ids: list
@@ -58,21 +58,28 @@ class ExampleIndex:
         self.numbers = {word: i for i, word in enumerate(self.idf, 1)}
 
     def search(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """Cosine and number of the k nearest example vectors, nearest first, ties to the smaller number."""
-        bound = sum(v * self.maxima[number] for number, v in vector.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if len(best) == k and bound[block] < best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for number, v in vector.items():
-                own = self.weights[number].get(block)
-                if own is not None:
-                    scores += v * own
-            first = block * BLOCK
-            scores = scores[:len(self.ids) - first].round(9).tolist()
-            best = sorted([*best, *zip(scores, range(first, first + len(scores)))], key=lambda b: (-b[0], b[1]))[:k]
-        return best
+        """Cosine and number of the k nearest example vectors, nearest first, ties to the smaller number.
+
+        The two most promising blocks give k candidates; then only blocks that could hold a nearer vector are read.
+        """
+        words, values = list(vector), np.array(list(vector.values()))
+        bound = values @ self.maxima[words]
+        order = np.argsort(-bound, kind="stable")
+        first, later = order[:2], order[2:]
+        scores, places = self._cosines(words, values, first)
+        if len(scores) >= k:
+            later = later[bound[later] >= np.partition(scores, -k)[-k] - 1e-9]
+        if len(later):
+            more, farther = self._cosines(words, values, later)
+            scores, places = np.concatenate([scores, more]), np.concatenate([places, farther])
+        best = np.lexsort((places, -scores))[:k]
+        return list(zip(scores[best].tolist(), places[best].tolist()))
+
+    def _cosines(self, words: list[int], values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        scores = np.tensordot(values, self.weights[np.ix_(words, blocks)], axes=1).ravel().round(9)
+        real = places < len(self.ids)
+        return scores[real], places[real]
 
     def score(self, vector: dict[int, float], k: int) -> tuple[float, list[tuple[float, int]]]:
         """The share of toxic votes among the k nearest examples; equal ones share the places that are left."""
@@ -89,19 +96,18 @@ class ExampleIndex:
 
 def build_index(examples: list[tuple], idf: dict[str, float], represents: tuple[float, float]) -> ExampleIndex:
     """Index ``id, label, words, total`` rows; each votes for ``represents[label]`` documents."""
-    index = ExampleIndex(idf, np.zeros((len(idf) + 1, 0)), {}, np.zeros((0, 2)), np.zeros(0), [])
+    index = ExampleIndex(idf, np.zeros((len(idf) + 1, 0)), np.zeros((len(idf) + 1, 0, BLOCK)), np.zeros((0, 2)), np.zeros(0), [])
     groups: dict[tuple, list] = {}
     for key, label, words, total in sorted(examples, key=lambda e: str(e[0])):
         vector = tuple((n, round(v, 12)) for n, v in index.vector(words, total).items())
         groups.setdefault(vector, []).append((key, label))
-    # Examples with the same rarest words become neighbours, which keeps the blocks' bounds tight.
-    order = sorted(groups, key=lambda vector: sorted(((-v, n) for n, v in vector if n), key=lambda p: p))
-    index.maxima = np.zeros((len(idf) + 1, -(-len(order) // BLOCK)))
-    index.weights = {number: {} for number in range(len(idf) + 1)}
+    # Examples with the same heaviest component become neighbours, which keeps the blocks' bounds tight.
+    order = sorted(groups, key=lambda vector: (min((-v, n) for n, v in vector)[::-1], vector))
+    index.weights = np.zeros((len(idf) + 1, -(-len(order) // BLOCK), BLOCK))
     for i, vector in enumerate(order):
         for number, v in vector:
-            index.weights[number].setdefault(i // BLOCK, np.zeros(BLOCK))[i % BLOCK] = v
-            index.maxima[number, i // BLOCK] = max(index.maxima[number, i // BLOCK], v)
+            index.weights[number, i // BLOCK, i % BLOCK] = v
+    index.maxima = index.weights.max(axis=2)
     labels = [[label for _, label in groups[vector]] for vector in order]
     index.votes = np.array([[own.count(y) * represents[y] for y in (0, 1)] for own in labels]).reshape(-1, 2)
     index.sizes = np.array([len(own) for own in labels])

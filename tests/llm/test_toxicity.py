@@ -23,11 +23,7 @@ def test_search_equals_a_full_comparison():
     examples = [(i, int(i % 3 == 0), {f"w{j}": int(RNG.integers(1, 4)) for j in RNG.choice(30, RNG.integers(0, 6), replace=False)},
                  int(RNG.integers(5, 60))) for i in range(700)]
     index = toxicity.build_index(examples, idf, (1.0, 1.0))
-    dense = np.zeros((len(index.ids), 31))
-    for number, blocks in index.weights.items():
-        for block, own in blocks.items():
-            rows = slice(block * toxicity.BLOCK, (block + 1) * toxicity.BLOCK)
-            dense[rows, number] = own[:len(dense[rows])]
+    dense = index.weights.reshape(31, -1).T[:len(index.ids)]
     assert index.sizes.sum() == 700 and np.allclose((dense ** 2).sum(axis=1), 1)
     for _, _, words, total in examples[:200]:
         vector = index.vector(words, total)
