@@ -40,6 +40,15 @@ def stream_user_totals(spark: SparkSession, tables_dir: str, state_folder: str |
     return _purchase_job(spark, tables_dir, "stream-totals", SP.totals_handler, SP.fold_totals, state_folder)
 
 
+def stream_purchase_store(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
+    """Land the feed in stored tables of purchases and bad lines, each seq once, and reconcile it by hour."""
+    folder = state_folder or run_folder(spark, "purchase-store")
+    feed = SP.feed_stream(spark, table_stream_path(tables_dir, "purchase_feed"), FILES_PER_BATCH)
+    store = SP.feed_store(f"{folder}/tables")
+    SP.run_raw_batches(SP.checked_stream(feed), SP.feed_handler(store), f"{folder}/checkpoint")
+    return SP.reconcile_feed(spark, store)
+
+
 # ---- online regression -------------------------------------------------------
 
 MONITOR_STEPS = {"step_0.01": 0.01, "step_1.0": 1.0}

@@ -1,9 +1,8 @@
 """Each row of a feed once, however late it comes and however often it is sent.
 
-Copies of a row share its ``seq`` and ``received_at``, so they fall into the same hour.  Every
-micro-batch notes the numbers it has taken, by hour, beside the query's checkpoint, and drops
-those that an earlier one has noted.  It only reads the hours it touches, keeps nothing in
-memory, and loses no row for being late.
+Copies of a row share its ``seq`` and ``received_at``, so they fall into the same hour.  A
+micro-batch drops the rows whose ``seq`` an earlier one has taken; it reads only the hours it touches,
+keeps nothing in memory, and loses no row for being late.
 """
 
 from __future__ import annotations
@@ -12,8 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.purchases import batch_start
+from tessera.streaming.store import SegmentStore, Table
 
-SEEN = "seq long, hour timestamp, epoch long"
+TAKEN = {"taken": Table("seq long, hour timestamp", ("hour", "seq"))}
+
+
+def hour_of(column: str = "received_at"):
+    return batch_start(F.col(column), 3600)
+
+
+def in_hours(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``hour`` occurs in ``touched``, as a filter that the file reader can use."""
+    return rows.where(F.col("hour").isin([r["hour"] for r in touched.select("hour").distinct().collect()]))
 
 
 def deliver_once(handler, folder: str):
@@ -21,22 +30,15 @@ def deliver_once(handler, folder: str):
 
     A replayed micro-batch gets the same rows again, since only earlier ones count.
     """
+    store = SegmentStore(folder, TAKEN)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        unique = batch.dropDuplicates(["seq"]).withColumn("_hour", batch_start(F.col("received_at"), 3600))
-        unique = unique.persist()
+        unique = batch.dropDuplicates(["seq"]).withColumn("hour", hour_of()).persist()
         try:
-            hours = [r["_hour"] for r in unique.select("_hour").distinct().collect()]
-            if epoch > 0 and hours:
-                seen = (spark.read.schema(SEEN).parquet(folder)
-                        .where(F.col("hour").isin(hours) & (F.col("epoch") < epoch)))
-                fresh = unique.join(seen.select("seq"), "seq", "left_anti").select(*unique.columns)
-            else:
-                fresh = unique
-            (fresh.select("seq", F.col("_hour").alias("hour")).write.mode("overwrite")
-             .partitionBy("hour").parquet(f"{folder}/epoch={epoch}"))
-            handler(fresh.drop("_hour"), epoch)
+            seen = in_hours(store.read(batch.sparkSession, "taken", before=epoch), unique)
+            fresh = unique.join(seen.select("seq"), "seq", "left_anti").select(*unique.columns)
+            handler(fresh.drop("hour"), epoch)
+            store.commit(epoch, {"taken": fresh.select("seq", "hour")})
         finally:
             unique.unpersist()
 

@@ -5,10 +5,10 @@ Kafka or socket source with the same columns can stand in.  A batch is the
 10-second interval of ``received_at``.  Rows that are sent twice count once, and
 late rows count in the batch of their arrival time, however late they come.
 
-Each micro-batch writes its results under its own epoch id with overwrite,
-so a batch replayed after a failure replaces, never adds to, its output.
-The published tables fold the epochs: a 10-second batch that receives late
-rows in a later micro-batch is recomputed from its partial aggregates.
+Results are kept in segment stores (see ``tessera.streaming.store``): a batch
+replayed after a failure replaces, never adds to, its output, and the number of
+files stays small however long a stream runs.  A 10-second batch that receives
+late rows in a later micro-batch is recomputed from its partial aggregates.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import purchases as P
-from tessera.streaming.delivery import deliver_once
+from tessera.streaming.delivery import deliver_once, hour_of, in_hours
+from tessera.streaming.store import SegmentStore, Table
 
 FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
@@ -51,8 +52,14 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool
     The handler gets every ``seq`` of the stream once.  The checkpoint folder also keeps which
     ones it has had, so a query that starts again on it goes on where it stopped.
     """
-    writer = (stream.writeStream.foreachBatch(deliver_once(handler, f"{checkpoint}/delivered"))
-              .option("checkpointLocation", checkpoint))
+    return run_raw_batches(stream, deliver_once(handler, f"{checkpoint}/delivered"), checkpoint, available_now,
+                           processing_time)
+
+
+def run_raw_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+                    processing_time: str | None = None):
+    """Like :func:`run_batches`, for a handler that sees every row as it came, repeats included."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -63,21 +70,26 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool
     return query
 
 
-def _epoch_path(folder: str, epoch: int) -> str:
-    return f"{folder}/epoch={epoch}"
+# ---- batch heads -------------------------------------------------------------
+
+def _heads(n: int) -> dict[str, Table]:
+    def smallest(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy("batch_start").orderBy("seq")
+        return rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
 
+    schema = "batch_start timestamp, seq long, user string, product string, price decimal(18,2)"
+    return {"heads": Table(schema, ("batch_start", "seq"), smallest)}
 
-# ---- batch heads -------------------------------------------------------------
 
 def preview_handler(out: str, n: int = 10, show: bool = False):
     """Per micro-batch: the n smallest valid seqs of every 10-second batch it touches."""
+    tables = _heads(n)
+    store = SegmentStore(out, tables)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        valid = batch.where(F.col("reason").isNull())
-        order = Window.partitionBy("batch_start").orderBy("seq")
-        head = (valid.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n)
-                .select("batch_start", "seq", "user", "product", "price"))
-        head.write.mode("overwrite").parquet(_epoch_path(out, epoch))
+        valid = batch.where(F.col("reason").isNull()).select("batch_start", "seq", "user", "product", "price")
+        head = tables["heads"].merge(valid)
+        store.commit(epoch, {"heads": head})
         if show:
             head.orderBy("batch_start", "seq").show(n, truncate=False)
 
@@ -85,54 +97,57 @@ def preview_handler(out: str, n: int = 10, show: bool = False):
 
 
 def fold_preview(spark: SparkSession, out: str, n: int = 10) -> DataFrame:
-    """Published heads: across epochs, the n smallest seqs per batch."""
-    heads = spark.read.parquet(out).drop("epoch")
-    order = Window.partitionBy("batch_start").orderBy("seq")
-    return (heads.dropDuplicates(["seq"]).withColumn("_rn", F.row_number().over(order))
-            .where(F.col("_rn") <= n).drop("_rn"))
+    """Published heads: across micro-batches, the n smallest seqs per batch."""
+    return SegmentStore(out, _heads(n)).merged(spark, "heads")
 
 
 # ---- per-batch summaries -----------------------------------------------------
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("batch_start", T.TimestampType()),
-    T.StructField("user", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-    T.StructField("hour", T.TimestampType()),
-    T.StructField("epoch", T.LongType()),
-])
+SUMMARY_COLUMNS = ["batch_start", "purchases", "users", "revenue", "top_product", "top_n"]
+
+
+def _add_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour", "batch_start", "user", "product").agg(
+        F.sum("n").alias("n"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    rest = [*SUMMARY_COLUMNS[1:], "version"]
+    latest = rows.groupBy("batch_start").agg(F.max_by(F.struct(*rest), "version").alias("s"))
+    return latest.select("batch_start", *[F.col(f"s.{c}").alias(c) for c in rest])
+
+
+SUMMARY_TABLES = {
+    "partials": Table("hour timestamp, batch_start timestamp, user string, product string, n long, revenue decimal(28,2)",
+                      ("hour", "batch_start", "user", "product"), _add_partials),
+    "summaries": Table("batch_start timestamp, purchases long, users long, revenue decimal(18,2), top_product string, "
+                       "top_n long, version long", ("batch_start",), _newest),
+    "quarantine": Table("seq long, received_at timestamp, line string, reason string", ("received_at", "seq")),
+}
 
 
 def summary_handler(out: str):
     """Per micro-batch: store partial counts, then publish the summaries of the batches it touched.
 
-    Bad lines go to ``<out>/quarantine`` with the reason.
-    Partials are kept per (10-second batch, user, product), partitioned by
-    hour; invalid rows mark their batch with a count of 0.  The touched
-    batches are re-summarised from all their partials (late rows included)
-    and published under the epoch, which versions them.
+    Bad lines go to the table ``quarantine`` with the reason.  Partials are kept per (10-second batch,
+    user, product); invalid rows mark their batch with a count of 0.  The touched batches are
+    re-summarised from all their partials, late rows included.
     """
+    store = SegmentStore(out, SUMMARY_TABLES)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        P.quarantined(batch).write.mode("overwrite").parquet(_epoch_path(f"{out}/quarantine", epoch))
         valid = F.col("reason").isNull()
-        partial = (batch.groupBy("batch_start", "user", "product")
+        partial = (batch.withColumn("hour", hour_of("batch_start")).groupBy("hour", "batch_start", "user", "product")
                    .agg(F.count(F.when(valid, 1)).alias("n"),
-                        F.sum(F.when(valid, F.col("price"))).cast("decimal(28,2)").alias("revenue"))
-                   .withColumn("hour", P.batch_start(F.col("batch_start"), 3600)))
-        partial.write.mode("overwrite").partitionBy("hour").parquet(_epoch_path(f"{out}/partials", epoch))
-        stored = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
-        touched = stored.where(F.col("epoch") == epoch).select("batch_start", "hour").distinct()
-        hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
-        if not hours:
-            return
-        relevant = (stored.where(F.col("hour").isin(hours))
-                    .join(touched.select("batch_start"), "batch_start", "left_semi"))
-        (summarize_partials(relevant).withColumn("version", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").parquet(_epoch_path(f"{out}/summaries", epoch)))
+                        F.sum(F.when(valid, F.col("price"))).cast("decimal(28,2)").alias("revenue"))).persist()
+        try:
+            earlier = in_hours(store.read(batch.sparkSession, "partials", before=epoch), partial)
+            touched = earlier.join(partial.select("batch_start").distinct(), "batch_start", "left_semi")
+            summaries = summarize_partials(partial.unionByName(touched))
+            store.commit(epoch, {"partials": partial, "quarantine": P.quarantined(batch),
+                                 "summaries": summaries.withColumn("version", F.lit(epoch).cast("long"))})
+        finally:
+            partial.unpersist()
 
     return handle
 
@@ -163,35 +178,99 @@ def summarize_partials(parts: DataFrame) -> DataFrame:
         F.coalesce("top_n", F.lit(0)).cast("bigint").alias("top_n"))
 
 
-SUMMARY_COLUMNS = ["batch_start", "purchases", "users", "revenue", "top_product", "top_n"]
-
-
 def fold_summaries(spark: SparkSession, out: str) -> DataFrame:
     """The newest published summary of every 10-second batch."""
-    published = spark.read.parquet(f"{out}/summaries").drop("epoch")
-    latest = published.groupBy("batch_start").agg(
-        F.max_by(F.struct(*SUMMARY_COLUMNS[1:]), "version").alias("s"))
-    return latest.select("batch_start", *[F.col(f"s.{c}").alias(c) for c in SUMMARY_COLUMNS[1:]])
+    return SegmentStore(out, SUMMARY_TABLES).merged(spark, "summaries").select(*SUMMARY_COLUMNS)
 
 
 # ---- running totals per buyer ------------------------------------------------
 
+def _add_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user").agg(F.sum("purchases").cast("bigint").alias("purchases"),
+                                    F.sum("revenue").cast(P.MONEY).alias("revenue"))
+
+
+TOTALS_TABLES = {"totals": Table("user string, purchases long, revenue decimal(18,2)", ("user",), _add_totals)}
+
+
 def totals_handler(out: str):
     """Per micro-batch: what each of its users bought in it."""
+    store = SegmentStore(out, TOTALS_TABLES)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        (batch.where(F.col("reason").isNull()).groupBy("user")
-         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
-         .write.mode("overwrite").parquet(_epoch_path(out, epoch)))
+        valid = batch.where(F.col("reason").isNull())
+        store.commit(epoch, {"totals": _add_totals(valid.select(
+            "user", F.lit(1).alias("purchases"), F.col("price").alias("revenue")))})
 
     return handle
 
 
 def fold_totals(spark: SparkSession, out: str) -> DataFrame:
     """Every user's totals over all micro-batches so far."""
-    return spark.read.parquet(out).groupBy("user").agg(
-        F.sum("purchases").cast("bigint").alias("purchases"), F.sum("revenue").cast(P.MONEY).alias("revenue"))
+    return SegmentStore(out, TOTALS_TABLES).merged(spark, "totals")
+
+
+# ---- the stored feed ---------------------------------------------------------
+
+def _add_deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour").agg(F.sum("delivered").cast("bigint").alias("delivered"))
+
+
+FEED_TABLES = {
+    "purchases": Table("hour timestamp, seq long, received_at timestamp, user string, product string, price decimal(18,2)",
+                       ("hour", "seq")),
+    "quarantine": Table("hour timestamp, seq long, received_at timestamp, line string, reason string", ("hour", "seq")),
+    "deliveries": Table("hour timestamp, delivered long", ("hour",), _add_deliveries),
+}
+
+
+def feed_store(out: str, fan: int = 8) -> SegmentStore:
+    """The tables in which :func:`feed_handler` lands the purchase feed."""
+    return SegmentStore(out, FEED_TABLES, fan)
+
+
+def feed_handler(store: SegmentStore):
+    """Per micro-batch: land each new seq as a purchase or, with its line and reason, in quarantine.
+
+    Needs every row as it came (:func:`run_raw_batches`), as it also counts what was delivered.  The
+    stored tables themselves tell which seqs are new, so they can't disagree with a separate list.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark, rows = batch.sparkSession, batch.withColumn("hour", hour_of())
+        deliveries = rows.groupBy("hour").agg(F.count("*").alias("delivered")).persist()
+        fresh = rows.dropDuplicates(["seq"])
+        for name in ("purchases", "quarantine"):
+            seen = in_hours(store.read(spark, name, before=epoch), deliveries)
+            fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
+        fresh = fresh.persist()
+        try:
+            valid = F.col("reason").isNull()
+            store.commit(epoch, {
+                "purchases": fresh.where(valid).select("hour", "seq", "received_at", "user", "product", "price"),
+                "quarantine": fresh.where(~valid).select("hour", "seq", "received_at", "line", "reason"),
+                "deliveries": deliveries})
+        finally:
+            fresh.unpersist()
+            deliveries.unpersist()
+
+    return handle
+
+
+def reconcile_feed(spark: SparkSession, store: SegmentStore) -> DataFrame:
+    """One row per hour: feed rows delivered, purchases and bad lines stored, and the stored revenue."""
+    parts = [store.read(spark, "deliveries"),
+             store.read(spark, "purchases").groupBy("hour").agg(F.count("*").alias("purchases"), F.sum("price").alias("revenue")),
+             store.read(spark, "quarantine").groupBy("hour").agg(F.count("*").alias("quarantined"))]
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+
+    def total(name: str, kind: str = "bigint"):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    return stacked.groupBy("hour").agg(total("delivered"), total("purchases"), total("quarantined"), total("revenue", P.MONEY))
+
 
+# ---- other sources -----------------------------------------------------------
 
 def line_stream(spark: SparkSession, source: str, fmt: str = "text", host: str | None = None,
                 port: int | None = None) -> DataFrame:

@@ -55,6 +55,7 @@ QUERIES = {
     "stream_batch_summary": streams.stream_batch_summary,
     "stream_user_totals": streams.stream_user_totals,
     "stream_purchase_preview": streams.stream_purchase_preview,
+    "stream_purchase_store": streams.stream_purchase_store,
 }
 
 
