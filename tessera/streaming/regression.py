@@ -4,44 +4,36 @@ A batch is the 10-second interval of ``received_at``; batches are trained in
 time order with one gradient step each, ``w <- w - step * g`` where ``g`` is
 the batch mean of ``(w.x - y) x`` (no intercept, no decay between batches).
 
-Every micro-batch is reduced, inside the executors, to the sufficient
-statistics of each 10-second batch it touches: ``n``, ``X^T X``, ``X^T y``
-and ``y^T y``.  Their size depends on the width and the number of 10-second
-batches, never on the number of examples, and they give both the gradient
-at any weights and the squared error before training, exactly.  A partial
-holding no more examples than the width keeps its rows instead of ``X^T X``
-(fewer numbers, same result).  Rows are salted before the per-batch
-reduction so a busy 10-second batch is split over several tasks; the salted
-partials are then combined.
-
-Statistics and weights are written under the micro-batch's epoch id (a
-replayed epoch overwrites itself).  When a micro-batch touches a 10-second
-batch that is older than the newest trained one (late rows), training is
-replayed from there, starting from the stored weights just before it.
+Tasks first reduce their examples to the sufficient statistics of each 10-second
+batch: ``n``, ``X^T X``, ``X^T y`` and ``y^T y``.  They give both the gradient at any
+weights and the squared error before training, exactly.  A part with no more
+examples than the width keeps its rows instead of ``X^T X`` (fewer numbers, same
+result).
+
+A batch changes the weights by an affine map, and such maps compose.  So every hour
+is composed to one map in a task of its own, the driver chains one map per hour to
+learn the weights with which each hour starts, and then all hours are trained side
+by side.  Late rows repeat this from the hour they belong to.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators import examples as EX
 from tessera.operators.purchases import batch_start
+from tessera.streaming.delivery import hour_of
+from tessera.streaming.store import SegmentStore, Table
 
 WIDTH = 100
-SALTS = 8
+HELD_BATCHES = 1000  # 10-second batches that a task reduces at the same time
 
-STATS_SCHEMA = T.StructType([
-    T.StructField("batch_start", T.TimestampType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("xtx", T.ArrayType(T.DoubleType())),
-    T.StructField("xs", T.ArrayType(T.DoubleType())),
-    T.StructField("xty", T.ArrayType(T.DoubleType())),
-    T.StructField("yty", T.DoubleType()),
-])
+STATISTICS = ("batch_start timestamp, n long, xtx array<double>, xs array<double>, xty array<double>, yty double")
+WEIGHTS = "model string, batch_start timestamp, examples long, weights array<double>, mse_before double"
 
 
 def checked_examples(feed: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -69,110 +61,159 @@ def sum_statistics(stats: DataFrame, width: int = WIDTH) -> DataFrame:
         F.sum("yty").alias("yty"))
 
 
-def batch_statistics(examples: DataFrame, width: int = WIDTH, salts: int = SALTS) -> DataFrame:
-    """Sufficient statistics per 10-second batch of valid examples."""
-    valid = (examples.where(F.col("reason").isNull())
-             .select("batch_start", "seq", "label", "features")
-             .withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salts))))
+def batch_statistics(examples: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Sufficient statistics per 10-second batch of valid examples, reduced in the tasks that read them."""
+
+    def rows_of(held: dict) -> pa.RecordBatch:
+        out = []
+        for start, (x, y) in held.items():
+            few = len(x) <= width
+            out.append((start, len(x), None if few else (x.T @ x).ravel(), x.ravel() if few else None, x.T @ y, float(y @ y)))
+        columns = list(zip(*out))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.timestamp("us", "UTC")), pa.array(columns[1], pa.int64()),
+             *[pa.array(columns[i], pa.list_(pa.float64())) for i in (2, 3, 4)], pa.array(columns[5], pa.float64())],
+            names=["batch_start", "n", "xtx", "xs", "xty", "yty"])
+
+    def reduce_rows(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            y = batch.column("label").to_numpy(zero_copy_only=False)
+            starts, group = np.unique(batch.column("batch_start").cast(pa.int64()).to_numpy(), return_inverse=True)
+            order = np.argsort(group, kind="stable")
+            cuts = np.flatnonzero(np.diff(group[order])) + 1
+            parts = dict(zip(starts.tolist(), zip(np.split(x[order], cuts), np.split(y[order], cuts))))
+            for first in range(0, len(parts), HELD_BATCHES):
+                yield rows_of(dict(list(parts.items())[first:first + HELD_BATCHES]))
+
+    valid = examples.where(F.col("reason").isNull()).select("batch_start", "label", "features")
+    return sum_statistics(valid.mapInArrow(reduce_rows, STATISTICS), width)
+
+
+def _move(row, weights: np.ndarray, target: np.ndarray, step: float, width: int) -> np.ndarray:
+    """One gradient step for each column of ``weights``; ``target`` takes the place of ``X^T y``."""
+    xs = np.asarray(row.xs if row.xs is not None else [], dtype=float).reshape(-1, width)
+    moved = xs.T @ (xs @ weights)
+    if row.xtx is not None:
+        moved = moved + np.asarray(row.xtx, dtype=float).reshape(width, width) @ weights
+    return weights - step / row.n * (moved - target)
+
+
+def compose_hour(rows: pd.DataFrame, steps: dict, width: int = WIDTH) -> dict[str, np.ndarray]:
+    """For each model the map ``w -> M w + b`` of a whole hour, as a matrix with b in its last column."""
+    maps = {model: np.eye(width, width + 1) for model in steps}
+    with np.errstate(all="ignore"):
+        for row in rows.sort_values("batch_start").itertuples():
+            target = np.zeros((width, width + 1))
+            target[:, -1] = row.xty
+            for model, step in steps.items():
+                maps[model] = _move(row, maps[model], target, step, width)
+    return maps
+
+
+def apply_map(change: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``M w + b``; a weight of 0 adds nothing, even where a diverging model's map has overflowed."""
+    used = weights != 0
+    with np.errstate(all="ignore"):
+        return change[:, :-1][:, used] @ weights[used] + change[:, -1]
+
+
+def train_hour(rows: pd.DataFrame, start: dict, steps: dict, width: int = WIDTH) -> list[tuple]:
+    """Model, batch, its examples, the weights after it and the mean squared error before it, in time order."""
+    weights, out = {m: np.asarray(w, dtype=float) for m, w in start.items()}, []
+    with np.errstate(all="ignore"):
+        for row in rows.sort_values("batch_start").itertuples():
+            target = np.asarray(row.xty, dtype=float)
+            for model, step in steps.items():
+                w = weights[model]
+                pull = (w - _move(row, w, np.zeros(width), 1.0, width)) * row.n  # X^T X w
+                mse = (w @ pull - 2.0 * (w @ target) + row.yty) / row.n
+                weights[model] = w - step / row.n * (pull - target)
+                out.append((model, row.batch_start, row.n, weights[model], max(mse, 0.0) if np.isfinite(mse) else None))
+    return out
 
-    def reduce_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]]).reshape(-1, width)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        few = len(pdf) <= width
-        return pd.DataFrame({
-            "batch_start": [pdf["batch_start"].iloc[0]],
-            "n": [len(pdf)],
-            "xtx": [None if few else (x.T @ x).reshape(-1)],
-            "xs": [x.reshape(-1) if few else None],
-            "xty": [x.T @ y],
-            "yty": [float(y @ y)],
-        })
 
-    partial = valid.groupBy("batch_start", "_salt").applyInPandas(reduce_group, STATS_SCHEMA)
-    return sum_statistics(partial, width)
+def _newest(rows: DataFrame) -> DataFrame:
+    rest = ["hour", "examples", "weights", "mse_before", "version"]
+    latest = rows.groupBy("model", "batch_start").agg(F.max_by(F.struct(*rest), "version").alias("r"))
+    return latest.select("model", "batch_start", "r.*")
 
 
-def train(stats_rows, start: dict, steps: dict, width: int = WIDTH):
-    """Replay the recurrence over statistics rows in time order.
+def _tables(width: int) -> dict[str, Table]:
+    def add(rows: DataFrame) -> DataFrame:
+        return sum_statistics(rows, width).withColumn("hour", hour_of("batch_start"))
+
+    return {"statistics": Table(f"{STATISTICS}, hour timestamp", ("hour", "batch_start"), add),
+            "weights": Table(f"{WEIGHTS}, hour timestamp, version long", ("hour", "batch_start", "model"), _newest)}
+
+
+def _with_hour(statistics: DataFrame) -> DataFrame:
+    """``hour``, and ``seconds`` since the epoch, which no session time zone changes."""
+    return statistics.withColumn("hour", hour_of("batch_start")).withColumn("seconds", F.unix_seconds("hour"))
 
-    ``start`` maps model name to its weights before the first row; returns one
-    record per row and model: weights after the batch and the MSE before it.
-    """
-    weights = {m: np.asarray(w, dtype=float) for m, w in start.items()}
-    out = []
-    for row in stats_rows:
-        n = int(row["n"])
-        a = (np.asarray(row["xtx"], dtype=float).reshape(width, width)
-             if row["xtx"] is not None else None)
-        xs = np.asarray(row["xs"] or [], dtype=float).reshape(-1, width)
-        b = np.asarray(row["xty"], dtype=float)
-        yy = float(row["yty"])
-        for model, step in steps.items():
-            w = weights[model]
-            with np.errstate(all="ignore"):
-                xw = xs @ w
-                aw = xs.T @ xw
-                waw = float(xw @ xw)
-                if a is not None:
-                    aw = aw + a @ w
-                    waw += float(w @ a @ w)
-                sse = waw - 2.0 * float(w @ b) + yy
-                grad = (aw - b) / n
-                new = w - step * grad
-            mse = sse / n if np.isfinite(sse) else None
-            out.append((model, row["batch_start"], n, [float(v) for v in new],
-                        max(mse, 0.0) if mse is not None else None))
-            weights[model] = new
-    return out
 
+def _hour_maps(statistics: DataFrame, steps: dict, width: int) -> DataFrame:
+    def compose(rows: pd.DataFrame) -> pd.DataFrame:
+        maps = compose_hour(rows, steps, width)
+        return pd.DataFrame({"seconds": [rows["seconds"].iloc[0]] * len(maps), "model": list(maps), "map": [m.ravel() for m in maps.values()]})
 
-WEIGHTS_SCHEMA = ("model string, batch_start timestamp, examples bigint, "
-                  "weights array<double>, mse_before double")
+    return statistics.groupBy("seconds").applyInPandas(compose, "seconds long, model string, map array<double>")
 
 
-def regression_handler(spark: SparkSession, out: str, steps: dict, width: int = WIDTH,
-                       salts: int = SALTS):
-    """foreachBatch handler keeping statistics and weights under ``out``."""
-    # An empty weights table, so the first micro-batch finds no earlier weights.
-    (spark.createDataFrame([], WEIGHTS_SCHEMA + ", version long")
-     .write.mode("overwrite").parquet(f"{out}/weights/epoch=-1"))
+def regression_handler(spark: SparkSession, out: str, steps: dict, width: int = WIDTH):
+    """foreachBatch handler keeping statistics and weights in the segment store ``out``."""
+    store = SegmentStore(out, _tables(width))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        stats_path = f"{out}/stats/epoch={epoch}"
-        # Partitioned by hour, so a replay reads only the hours it needs.
-        (batch_statistics(batch, width, salts).withColumn("hour", batch_start(F.col("batch_start"), 3600))
-         .write.mode("overwrite").partitionBy("hour").parquet(stats_path))
-        stored = T.StructType(STATS_SCHEMA.fields + [T.StructField("hour", T.TimestampType())])
-        touched = (spark.read.schema(stored).parquet(stats_path)
-                   .agg(F.min("batch_start").alias("t")).first()["t"])
-        if touched is None:
-            return
-        all_stats = spark.read.schema(stored.add("epoch", T.LongType())).parquet(f"{out}/stats")
-        recent = all_stats.where((F.col("hour") >= batch_start(F.lit(touched), 3600))
-                                 & (F.col("batch_start") >= F.lit(touched))).drop("epoch", "hour")
-        replay = sum_statistics(recent, width).orderBy("batch_start")
-        start = {m: np.zeros(width) for m in steps}
-        previous = (spark.read.parquet(f"{out}/weights").drop("epoch")
-                    .where((F.col("batch_start") < F.lit(touched)) & (F.col("version") < epoch)))
-        latest = previous.groupBy("model").agg(
-            F.max_by("weights", F.struct("batch_start", "version")).alias("w")).collect()
-        for r in latest:
-            start[r["model"]] = np.asarray(r["w"], dtype=float)
-        records = train(replay.toLocalIterator(), start, steps, width)
-        rows = [r + (int(epoch),) for r in records]
-        (spark.createDataFrame(rows, WEIGHTS_SCHEMA + ", version long")
-         .write.mode("overwrite").parquet(f"{out}/weights/epoch={epoch}"))
+        spark = batch.sparkSession
+        new = batch_statistics(batch, width).withColumn("hour", hour_of("batch_start")).persist()
+        try:
+            first = new.agg(F.min(F.unix_seconds("hour"))).first()[0]
+            if first is None:
+                return
+            # Everything from the first touched hour on is trained again.
+            again = store.read(spark, "statistics", before=epoch).where(F.col("hour") >= F.timestamp_seconds(F.lit(first)))
+            statistics = sum_statistics(again.drop("hour").unionByName(new.drop("hour")), width)
+            statistics = _with_hour(statistics).persist()
+            starts = _hour_starts(store, spark, statistics, first, epoch)
+
+            def train(rows: pd.DataFrame) -> pd.DataFrame:
+                found = train_hour(rows, starts[rows["seconds"].iloc[0]], steps, width)
+                frame = pd.DataFrame(found, columns=["model", "batch_start", "examples", "weights", "mse_before"])
+                return frame.assign(hour=rows["hour"].iloc[0], version=epoch)
+
+            trained = statistics.groupBy("hour").applyInPandas(train, store.tables["weights"].schema)
+            store.commit(epoch, {"statistics": new, "weights": trained})
+            statistics.unpersist()
+        finally:
+            new.unpersist()
+
+    def _hour_starts(store: SegmentStore, spark: SparkSession, statistics: DataFrame, first: int,
+                     epoch: int) -> dict[int, dict]:
+        """The weights with which every hour from ``first`` on starts, by its time in seconds."""
+        earlier = store.read(spark, "weights", before=epoch).where(F.col("hour") < F.timestamp_seconds(F.lit(first)))
+        latest = earlier.groupBy("model").agg(F.max_by("weights", F.struct("batch_start", "version")).alias("w")).collect()
+        weights = {m: np.zeros(width) for m in steps} | {r["model"]: np.asarray(r["w"], dtype=float) for r in latest}
+        hours = sorted(r[0] for r in statistics.select("seconds").distinct().collect())
+        starts = {hours[0]: dict(weights)}
+        if len(hours) > 1:
+            before_last = statistics.where(F.col("seconds") < hours[-1])
+            following = dict(zip(hours, hours[1:]))
+            for row in _hour_maps(before_last, steps, width).orderBy("seconds", "model").toLocalIterator():
+                model, change = row["model"], np.asarray(row["map"], dtype=float).reshape(width, width + 1)
+                weights[model] = apply_map(change, weights[model])
+                starts.setdefault(following[row["seconds"]], {})[model] = weights[model]
+        return starts
 
     return handle
 
 
 def fold_weights(spark: SparkSession, out: str) -> DataFrame:
     """The newest weights and pre-training error of every model and 10-second batch."""
-    rows = spark.read.parquet(f"{out}/weights").drop("epoch")
-    latest = rows.groupBy("model", "batch_start").agg(
-        F.max_by(F.struct("examples", "weights", "mse_before"), "version").alias("r"))
-    return latest.select("model", "batch_start", F.col("r.examples").alias("examples"),
-                         F.col("r.weights").alias("weights"), F.col("r.mse_before").alias("mse_before"))
+    return SegmentStore(out, _tables(WIDTH)).merged(spark, "weights").select(
+        "model", "batch_start", "examples", "weights", "mse_before")
 
 
 def predictions(examples: DataFrame, weights: DataFrame, model: str) -> DataFrame:
