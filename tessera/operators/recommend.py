@@ -11,6 +11,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.inner_products import largest_products
 from tessera.operators.numbering import dense_index, global_row_number
 
 
@@ -51,48 +52,44 @@ def factor_tables(model: ALSModel, indexed: IndexedRatings) -> tuple[DataFrame,
     return users, films
 
 
-def _map_back(frame: DataFrame, indexed: IndexedRatings, u: str, f: str) -> DataFrame:
-    return (frame.join(indexed.users, F.col(u) == indexed.users["u"])
-            .join(indexed.films, F.col(f) == indexed.films["f"]))
-
-
 def recommend_for_users(model: ALSModel, indexed: IndexedRatings, k: int = 3,
                         users: DataFrame | None = None) -> DataFrame:
-    """The k highest predicted films per user (per-user top-k inside the JVM).
+    """The k highest predicted films per user, ties to the smaller id.
 
     ``users`` (a ``user_id`` column) limits the work to those users.
     """
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        subset = users.select("user_id").distinct().join(indexed.users, "user_id").select("u")
-        recs = model.recommendForUserSubset(subset, k)
-    exploded = recs.select(F.col("u").alias("_u"), F.posexplode("recommendations").alias("pos", "rec"))
-    flat = exploded.select("_u", F.col("rec.f").alias("_f"), "pos", "rec")
-    return (_map_back(flat, indexed, "_u", "_f")
-            .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), "film_id",
-                    F.col("rec.rating").cast("double").alias("score")))
-
-
-def recommend_unrated(model: ALSModel, indexed: IndexedRatings, ratings: DataFrame, k: int = 3) -> DataFrame:
+    wanted, films = factor_tables(model, indexed)
+    if users is not None:
+        wanted = wanted.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return _best(wanted, "user_id", films, "film_id", k).select("user_id", "rank", "film_id", "score")
+
+
+def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3,
+                        films: DataFrame | None = None) -> DataFrame:
+    """The k users with the highest predicted rating for every film (or for ``films``), ties to the smaller id."""
+    users, wanted = factor_tables(model, indexed)
+    if films is not None:
+        wanted = wanted.join(films.select("film_id").distinct(), "film_id", "left_semi")
+    return _best(wanted, "film_id", users, "user_id", k).select("film_id", "rank", "user_id", "score")
+
+
+def _best(wanted: DataFrame, query: str, offered: DataFrame, item: str, k: int,
+          without: DataFrame | None = None) -> DataFrame:
+    """The k ``item`` ids with the highest predicted rating for every ``query`` id."""
+    if without is not None:
+        without = without.select(F.col(query).alias("query"), F.col(item).alias("item"))
+    found = largest_products(wanted.withColumnRenamed(query, "query"), offered.withColumnRenamed(item, "item"), k, without)
+    return found.withColumnsRenamed({"query": query, "item": item})
+
+
+def recommend_unrated(users: DataFrame, films: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """The k highest predicted films per user among those the user hasn't rated: ``user_id, rank, film_id, score, rated``.
 
-    Of a user's best ``k + rated`` films at least k are unrated (all, if fewer exist).  Users are
-    served in groups of similar ``rated``, so the lists together are about as long as the ratings.
+    ``users`` and ``films`` are factor tables; ties go to the smaller film id.
     """
     rated = ratings.groupBy("user_id").agg(F.count_distinct("film_id").alias("rated"))
-    rated = rated.withColumn("size", F.ceil(F.log2("rated")).cast("int"))
-    best = None
-    for row in rated.select("size").distinct().orderBy("size").collect():  # one row per power of two
-        size = row["size"]
-        part = recommend_for_users(model, indexed, k + 2 ** size, rated.where(F.col("size") == size))
-        best = part if best is None else best.unionByName(part)
-    if best is None:
-        best = recommend_for_users(model, indexed, k)
-    unrated = best.drop("rank").join(ratings.select("user_id", "film_id"), ["user_id", "film_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "film_id")
-    return (unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .join(rated, "user_id").select("user_id", "rank", "film_id", "score", "rated"))
+    return (_best(users, "user_id", films, "film_id", k, ratings).join(rated, "user_id")
+            .select("user_id", "rank", "film_id", "score", "rated"))
 
 
 def most_rated_unrated(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -125,18 +122,3 @@ def mean_average_precision(lists: DataFrame, relevant: DataFrame, k: int = 10) -
     wanted = relevant.groupBy("user_id").agg(F.least(F.count("*"), F.lit(k)).alias("most"))
     return wanted.join(hits, "user_id", "left").agg(
         F.count("*").alias("users"), F.avg(F.coalesce("total", F.lit(0.0)) / F.col("most")).alias("map"))
-
-
-def recommend_for_films(model: ALSModel, indexed: IndexedRatings, k: int = 3,
-                        films: DataFrame | None = None) -> DataFrame:
-    """The k users with the highest predicted rating for every film (or for ``films``)."""
-    if films is None:
-        recs = model.recommendForAllItems(k)
-    else:
-        subset = films.select("film_id").distinct().join(indexed.films, "film_id").select("f")
-        recs = model.recommendForItemSubset(subset, k)
-    exploded = recs.select(F.col("f").alias("_f"), F.posexplode("recommendations").alias("pos", "rec"))
-    flat = exploded.select("_f", F.col("rec.u").alias("_u"), "pos", "rec")
-    return (_map_back(flat, indexed, "_u", "_f")
-            .select("film_id", (F.col("pos") + 1).cast("int").alias("rank"), "user_id",
-                    F.col("rec.rating").cast("double").alias("score")))

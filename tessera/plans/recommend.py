@@ -86,7 +86,8 @@ def recommend_from_saved(spark: SparkSession, tables_dir: str, k: int = 3, probe
     pair = spark.createDataFrame([probe], "user_id long, film_id long")
     (RC.predict(model, indexed.index_pairs(pair)).agg(F.max("prediction").alias("prediction"))
      .write.mode("errorifexists").parquet(run_folder(spark, "predicted-pair")))
-    best = RC.recommend_unrated(model, indexed, ratings, k)
+    factors = (spark.read.parquet(f"{folder}/{side}_factors") for side in ("user", "film"))
+    best = RC.recommend_unrated(*factors, ratings, k)
     return attach_titles(best, read_table(spark, tables_dir, "film_titles")).select(
         "user_id", "rank", "film_id", "title", "score", "rated")
 
@@ -117,7 +118,7 @@ def ranking_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     test = split.where(F.col("split") == "test").join(train.select("user_id"), "user_id", "left_semi")
     indexed = RC.IndexedRatings(train)
     model = RC.fit_als(indexed, RANK, ITERATIONS, REG)
-    lists = {"recommender": RC.recommend_unrated(model, indexed, train, k), "most_rated": RC.most_rated_unrated(train, k)}
+    lists = {"recommender": RC.recommend_unrated(*RC.factor_tables(model, indexed), train, k), "most_rated": RC.most_rated_unrated(train, k)}
     parts = [RC.mean_average_precision(ranked, test, k).select(F.lit(name).alias("model"), "users", "map")
              for name, ranked in lists.items()]
     return parts[0].unionByName(parts[1])
