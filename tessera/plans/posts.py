@@ -61,6 +61,24 @@ def sample_documents(spark: SparkSession, tables_dir: str, fraction: float = 0.1
 
 # ---- tokens ----------------------------------------------------------------
 
+def sample_tokens(spark: SparkSession, tables_dir: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """A repeatable sample with replacement from the tokens of three cleaning stages, to judge them by eye.
+
+    Every occurrence of a piece between spaces can be drawn (``space``), so frequent ones show up often;
+    of the word tokens (``word``) and those without digits (``no_digits``) every distinct one can.
+    """
+    p = posts(spark, tables_dir)
+    pieces = p.select("path", F.posexplode(X.space_tokens(F.col("text"))).alias("place", "token"))
+    words = p.select(F.explode(X.word_tokens(F.col("text"))).alias("token")).distinct()
+    pools = [("space", pieces, F.concat_ws(":", "path", "place")), ("word", words, F.col("token")),
+             ("no_digits", words.where(~F.col("token").rlike("[0-9]")), F.col("token"))]
+    members = None
+    for stage, tokens, key in pools:
+        pool = tokens.select(F.lit(stage).alias("stage"), "token", F.concat(F.lit(f"{stage}:"), key).alias("member"))
+        members = pool if members is None else members.unionByName(pool)
+    return X.poisson_sample(members, "member", fraction, seed).select("stage", "token")
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.token_counts(posts(spark, tables_dir))
 

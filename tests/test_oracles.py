@@ -52,6 +52,7 @@ QUERIES = {
     "matrix_shape": vectors.matrix_shape,
     "center_vectors": vectors.center_vectors,
     "sample_documents": posts.sample_documents,
+    "sample_tokens": posts.sample_tokens,
     "stream_batch_summary": streams.stream_batch_summary,
     "stream_user_totals": streams.stream_user_totals,
     "stream_purchase_preview": streams.stream_purchase_preview,
