@@ -10,6 +10,7 @@ from tessera.operators import metrics as M
 from tessera.operators import text as X
 from tessera.operators import tfidf as TF
 from tessera.operators.numbering import dense_index
+from tessera.operators.similarity import most_similar
 from tessera.session import run_folder
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
@@ -219,6 +220,14 @@ def similarity_by_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TF.mean_cosine_by_relation(write_table(_weights(tok, n_train, carry=("topic",)), f"{folder}/weights"))
 
 
+def similar_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every post the k other posts most like it in content, whatever their topic."""
+    folder = run_folder(spark, "similarity")
+    tok = _stored_tokens(spark, tables_dir, folder)
+    weights = _weights(tok, tok.where(F.col("split") == TRAIN).count())
+    return most_similar(weights, k).withColumnRenamed("other", "other_path")
+
+
 def topic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_index(train_posts(spark, tables_dir), "topic")
 

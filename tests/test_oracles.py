@@ -45,6 +45,7 @@ QUERIES = {
     "idf_weights": posts.idf_weights,
     "tf_idf": posts.tf_idf,
     "document_similarity": posts.document_similarity,
+    "similar_posts": posts.similar_posts,
     "topic_index": posts.topic_index,
     "naive_bayes_topic_model": posts.naive_bayes_topic_model,
     "topic_classification": posts.topic_classification,
