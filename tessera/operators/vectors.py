@@ -2,7 +2,7 @@
 
 The covariance (d x d) is accumulated by MLlib's distributed tree aggregate
 and decomposed on the driver with LAPACK; it grows with the width, never
-with the rows.  Projections are one matrix product per Arrow batch inside
+with the rows.  Very wide rows go without it (``wide_vectors``).  Projections are one matrix product per Arrow batch inside
 the tasks, so rows never leave the executors.
 """
 
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_id64
 from tessera.functions.parsing import NUMBER, first_invalid
+from tessera.operators.wide_vectors import leading_directions
 
+WIDEST_COVARIANCE = 4096
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """``key, features`` from ``key,v1|v2|...`` lines, with ``reason`` for bad ones."""
@@ -90,7 +92,7 @@ class Decomposition:
     """Leading principal directions of a row set.
 
     ``components`` is d x k (unit columns, largest-magnitude entry positive),
-    ``eigenvalues`` are all d covariance eigenvalues in descending order,
+    ``eigenvalues`` are covariance eigenvalues in descending order, at least k of them,
     ``n`` is the row count.
     """
 
@@ -172,7 +174,15 @@ def covariance(df: DataFrame, features: str = "features") -> tuple[np.ndarray, i
 
 
 def decompose(df: DataFrame, k: int, features: str = "features") -> Decomposition:
-    """Top-k eigenvectors of the sample covariance, k clamped to the width and rows."""
+    """Top-k eigenvectors of the sample covariance, k clamped to the width and rows.
+
+    Rows wider than ``WIDEST_COVARIANCE`` are decomposed without a covariance matrix; only the k
+    leading eigenvalues are known then.
+    """
+    first = df.select(F.size(features)).first()
+    if first and first[0] > WIDEST_COVARIANCE:
+        comps, values, n = leading_directions(df, first[0], k, features)
+        return Decomposition(comps * sign_fix(comps), values, n)
     cov, n = covariance(df, features)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
