@@ -6,7 +6,7 @@ so the same functions serve batch tables and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import PLAIN_DECIMAL, field, first_invalid, strip_ws
@@ -142,6 +142,28 @@ def approx_hourly_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("user", rsd).cast("double").alias("approx_users")))
 
 
+def hourly_sketches(purchases: DataFrame, precision: int = 14) -> DataFrame:
+    """``hour, purchases, users``: one row per hour, its buyers as a sketch of at most ``2 ** precision`` bytes or so.
+
+    Sketches of several hours can be united, so a buyer of two hours counts once.
+    """
+    return (purchases.groupBy(batch_start(F.col("received_at"), 3600).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("purchases"), F.hll_sketch_agg("user", precision).alias("users")))
+
+
+def buyers_of_periods(sketches: DataFrame) -> DataFrame:
+    """Purchases and approximate distinct buyers of every run of hours, from hourly sketches alone.
+
+    Every first hour meets the hours from it on; a running union then answers all its periods in one pass.
+    """
+    first = sketches.select(F.col("hour").alias("first_hour"))
+    later = first.join(sketches, F.col("hour") >= F.col("first_hour"))
+    so_far = Window.partitionBy("first_hour").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return later.select(
+        "first_hour", F.col("hour").alias("last_hour"), F.sum("purchases").over(so_far).alias("purchases"),
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(so_far)).cast("double").alias("approx_users"))
+
+
 def batch_start(ts: Column, seconds: int = 10) -> Column:
     """``ts`` truncated down to a multiple of ``seconds`` since the epoch.
 

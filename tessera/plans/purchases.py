@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import purchases as P
 from tessera.session import run_folder
-from tessera.sources.sinks import read_status, write_checked
+from tessera.sources.sinks import read_status, write_checked, write_table
 from tessera.sources.tables import read_feed
 
 
@@ -56,6 +56,15 @@ def approx_hourly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_hourly_buyers(purchases(spark, tables_dir))
 
 
+def buyers_by_period(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How many different people bought within any run of hours.
+
+    Hourly summaries are stored first (in ``folder``, which must not exist yet); they alone answer every period.
+    """
+    hourly = write_table(P.hourly_sketches(purchases(spark, tables_dir)), folder or run_folder(spark, "hourly-buyers"))
+    return P.buyers_of_periods(hourly)
+
+
 def best_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single most purchased product, ties to the smallest name."""
     pop = P.product_popularity(purchases(spark, tables_dir))

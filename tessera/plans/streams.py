@@ -15,6 +15,7 @@ from tessera.session import run_folder
 from tessera.sources.tables import read_feed, table_stream_path
 from tessera.streaming import purchases as SP
 from tessera.streaming import regression as SR
+from tessera.streaming import words as SW
 
 # Files that one micro-batch reads at most.
 FILES_PER_BATCH = 100
@@ -49,6 +50,17 @@ def stream_purchase_store(spark: SparkSession, tables_dir: str, state_folder: st
     return SP.reconcile_feed(spark, store)
 
 
+def stream_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0.001, error: float = 0.0001,
+                          state_folder: str | None = None) -> DataFrame:
+    """Words that make up at least ``share`` of all posts so far, from summaries of bounded size."""
+    folder = state_folder or run_folder(spark, "frequent-words")
+    arriving = (spark.readStream.schema("path string, text string").option("maxFilesPerTrigger", FILES_PER_BATCH)
+                .parquet(table_stream_path(tables_dir, "posts")))
+    store = SW.word_store(f"{folder}/tables", error)
+    SP.run_raw_batches(arriving, SW.word_handler(store), f"{folder}/checkpoint")
+    return SW.frequent_words(spark, store, share)
+
+
 # ---- online regression -------------------------------------------------------
 
 MONITOR_STEPS = {"step_0.01": 0.01, "step_1.0": 1.0}
