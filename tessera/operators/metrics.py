@@ -39,8 +39,6 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
                      .cast("long").alias("hit")))
     desc = by_score.withColumn("_order", -F.col(score))
     cum = running_totals(desc, ["_order"], ["pos", "neg"])
-    totals = by_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                          F.sum("hit").alias("hits"))
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     precision = tp / (tp + fp)
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
@@ -49,19 +47,12 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
     parts = cum.agg(
         F.sum(F.col("pos") * (F.lit(0.0) - fp + F.col("neg") * 0.5)).alias("roc_part"),
         F.sum(F.col("pos") * (precision + prev_precision) / 2.0).alias("pr_part"),
-        F.sum("neg").alias("n_neg"))
-    # Two one-row aggregates, stacked and folded without a join.
-    stacked = (parts.select("roc_part", "pr_part", F.lit(None).cast("long").alias("P"),
-                            F.lit(None).cast("long").alias("N"), F.lit(None).cast("long").alias("hits"))
-               .unionByName(totals.select(F.lit(None).cast("double").alias("roc_part"),
-                                          F.lit(None).cast("double").alias("pr_part"),
-                                          "P", "N", "hits")))
-    one = stacked.agg(F.max("roc_part").alias("roc_part"), F.max("pr_part").alias("pr_part"),
-                      F.max("P").alias("P"), F.max("N").alias("N"), F.max("hits").alias("hits"))
+        # From the stored running sums as well, so that no row is scored again.
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("hit").alias("hits"))
     both = (F.col("P") > 0) & (F.col("N") > 0)
     # sum pos * (negatives below) = sum pos * (N - cum_neg + neg/2); N enters once per positive.
     roc = (F.col("roc_part") + F.col("P") * F.col("N")) / (F.col("P") * F.col("N"))
-    return one.select(F.when(both, roc).alias("roc_auc"),
+    return parts.select(F.when(both, roc).alias("roc_auc"),
                       F.when(both, F.col("pr_part") / F.col("P")).alias("pr_auc"),
                       (F.col("hits") / (F.col("P") + F.col("N"))).alias("accuracy"))
 
@@ -125,12 +116,12 @@ def binary_metrics_by(scored: DataFrame, by: str, score: str = "score", label: s
                      F.sum(F.when(y == 1, 0).otherwise(1)).cast("long").alias("neg"),
                      F.sum(F.when((F.col(score) > thr) == (y == 1), 1).otherwise(0))
                      .cast("long").alias("hit")))
-    totals = by_score.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                      F.sum("hit").alias("hits"))
+    cum = running_totals(by_score.withColumn("_order", -F.col(score)), [by, "_order"], ["pos", "neg"])
+    # From the stored running sums as well, so that no row is scored again.
+    totals = cum.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("hit").alias("hits"))
     earlier = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
     totals = (totals.withColumn("P_before", F.coalesce(F.sum("P").over(earlier), F.lit(0)))
               .withColumn("N_before", F.coalesce(F.sum("N").over(earlier), F.lit(0))))
-    cum = running_totals(by_score.withColumn("_order", -F.col(score)), [by, "_order"], ["pos", "neg"])
     cum = cum.join(totals.select(by, "P_before", "N_before"), by)
     tp = F.col("cum_pos") - F.col("P_before")
     fp = F.col("cum_neg") - F.col("N_before")

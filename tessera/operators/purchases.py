@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import PLAIN_DECIMAL, field, first_invalid, strip_ws
+from tessera.session import checkpoint_root
 
 # Price with at most two significant decimal places (trailing zeros allowed).
 PRICE_TWO_PLACES = r"^[+-]?[0-9]+(\.[0-9]{1,2}0*)?$"
@@ -123,7 +124,8 @@ def bought_together(purchases: DataFrame) -> DataFrame:
     Buyers count once per product, so a person adds at most one row per pair, however often
     they buy.  Lift compares the common buyers with those expected if purchases were independent.
     """
-    bought = purchases.select("user", "product").distinct()
+    checkpoint_root(purchases.sparkSession)
+    bought = purchases.select("user", "product").distinct().checkpoint()  # read four times below
     n_users = bought.agg(F.count_distinct("user")).first()[0]
     pairs = (bought.withColumnRenamed("product", "product_a")
              .join(bought.withColumnRenamed("product", "product_b"), "user")
