@@ -20,7 +20,9 @@ TOKENS_PER_UNIT = {"image": 256.0, "audio": 25.0, "document": 512.0}
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """Nothing of a text can be read as a control string, also not together with what stands before it."""
+    safe = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(safe.startswith("|"), F.concat(F.lit("\\"), safe)).otherwise(safe)
 
 
 def unescape(text: Column) -> Column:

@@ -148,7 +148,7 @@ def take_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
     units = (keyed.select(key, F.col(source_col).alias("source"), word_count(text_col).alias("n"))
              .groupBy(key, "source").agg(F.sum("n").alias(size)))
     taken = (mix_sources(units, size, key, "source", **options).where("copies > 0")
-             .select(F.col(key).alias("taken"), F.col("copies").alias(copies)))
-    joined = keyed.join(taken, F.col(key) == F.col("taken"))
+             .select(key, F.col("copies").alias(copies)))
+    joined = keyed.join(taken, key)
     return (joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +26,9 @@ from tessera.llm.texts import stored, text_blocks
 # How byte-level BPE splits a text before merging; the vocabulary was trained with it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longer runs overflow the backtracking of the fast library's splitter.
+LONG_BLANKS = re.compile(r"\s{100000}")
+
 
 @functools.cache
 def load_encoding(ranks_path: str):
@@ -36,16 +40,29 @@ def load_encoding(ranks_path: str):
                              special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@functools.cache
+def load_tokenizer(path: str):
+    """The same vocabulary in a slower library, whose splitting has no limit."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
+def encode(text: str, ranks_path: str) -> list[int]:
+    """Token ids of a whole text; very long blank runs need the ``.json`` file beside the rank file."""
+    if LONG_BLANKS.search(text):
+        return load_tokenizer(os.path.splitext(ranks_path)[0] + ".json").encode(text, add_special_tokens=False).ids
+    return load_encoding(ranks_path).encode(text, allowed_special="all")
+
+
 def tokenise(docs: DataFrame, id_col: str, text_col: str, ranks_path: str, end_id: int) -> DataFrame:
     """``id, part, start, n, ids``: token ids as little-endian 32-bit integers, with each
     document's start in its partition.  Null texts are empty: they have the end token alone."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def encode(batches):
-        encoding = load_encoding(ranks_path)
+    def encode_all(batches):
         part, start = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches, "text"):
-            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), end_id], "<u4")
+            ids = [np.array([*encode(t or "", ranks_path), end_id], "<u4")
                    for t in block.column("text").to_pylist()]
             n = np.array([len(x) for x in ids], np.int64)
             starts = start + np.cumsum(n) - n
@@ -55,7 +72,7 @@ def tokenise(docs: DataFrame, id_col: str, text_col: str, ranks_path: str, end_i
                  pa.array([x.tobytes() for x in ids], pa.binary())], names=["id", "part", "start", "n", "ids"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, part int, start long, n long, ids binary")
+    return rows.mapInArrow(encode_all, f"id {id_type}, part int, start long, n long, ids binary")
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 2048,

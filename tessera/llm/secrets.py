@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,9 +53,12 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
-    found += [("opaque", *m.span(), m[0]) for m in OPAQUE.finditer(text)
-              if _random_looking(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    reach = list(accumulate((end for _, end in taken), max, initial=0))  # how far the first findings cover the text
+    for m in OPAQUE.finditer(text):
+        before = bisect_left(taken, (m.end(),))  # findings that start before its end
+        if reach[before] <= m.start() and _random_looking(m[0]):
+            found.append(("opaque", *m.span(), m[0]))
     return sorted(found, key=lambda c: (c[1], KINDS.index(c[0])))
 
 
@@ -128,8 +133,8 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", repository_col: str
     scanned = stored(scan_texts(docs, text_col, docs.columns, found)
                      .withColumn(row, F.monotonically_increasing_id()), "scanned-texts")
     judged = (judge_candidates(scanned, row, found, repository_col, owner_col, example_owners)
-              .select(F.col("row").alias("judged_row"), F.col("findings").alias(findings)))
-    with_some = scanned.where(F.size(found) > 0).join(judged, F.col(row) == F.col("judged_row"))
+              .select(F.col("row").alias(row), F.col("findings").alias(findings)))
+    with_some = scanned.where(F.size(found) > 0).join(judged, row)
 
     width, place = len(docs.columns), docs.columns.index(text_col)
 
