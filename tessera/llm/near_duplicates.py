@@ -3,19 +3,18 @@
 A document is the sequence of its five-word shingles, each labelled with how often it has
 occurred before.  Every sketch picks the few labelled shingles with the smallest hashes and
 keeps them in text order, so two texts share a sketch only if they share these shingles in the
-same order: the more edits between them, the less likely.  Texts that share a sketch are
-compared with a few texts of that bucket, not with one another, and a banded alignment of the two
-shingle sequences decides.  Confirmed links are joined to groups.
+same order: the more edits between them, the less likely.  All texts that share a sketch are
+compared: those with enough common shingles by a banded alignment of the two shingle sequences.
+Confirmed links are joined to groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import free_name, stored, temporary_tables, text_blocks
@@ -23,7 +22,8 @@ from tessera.llm.texts import free_name, stored, temporary_tables, text_blocks
 SHINGLE = 5
 SKETCHES = 20
 PICKED = 4
-LEADERS = 32
+TASK_TEXTS = 4096
+TASK_BYTES = 8 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,7 +117,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 
 def sketch_texts(rows: DataFrame) -> DataFrame:
-    """``row, digest, sketches`` of ``row, text``; a text without words has no sketches.
+    """``row, digest, size, sketches`` of ``row, text``; a text without words has no sketches.
 
     The digest is the same for equal texts.
     """
@@ -125,91 +125,125 @@ def sketch_texts(rows: DataFrame) -> DataFrame:
         for block in text_blocks(batches, "text"):
             found = [shingles(text or "") for text in block.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [block.column("row"), block.column("digest"), pa.array([order_minhash(s).view(np.int64) if len(s) else [] for s in found],
-                                               pa.list_(pa.int64()))], names=["row", "digest", "sketches"])
+                [block.column("row"), block.column("digest"), block.column("size"), pa.array([order_minhash(s).view(np.int64) if len(s) else [] for s in found],
+                                               pa.list_(pa.int64()))], names=["row", "digest", "size", "sketches"])
 
-    return (rows.select("row", F.unhex(F.md5("text")).alias("digest"), "text")
-            .mapInArrow(sketch, "row long, digest binary, sketches array<long>"))
+    return (rows.select("row", F.unhex(F.md5("text")).alias("digest"),
+                        F.octet_length("text").cast("long").alias("size"), "text")
+            .mapInArrow(sketch, "row long, digest binary, size long, sketches array<long>"))
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``a, b, similarity`` of each pair of rows, by alignment; 0 below the threshold."""
-    sides = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text")), "a")
-             .join(texts.select(F.col("row").alias("b"), F.col("text").alias("other")), "b"))
+def join_alike(texts: list[np.ndarray], parts: np.ndarray, threshold: float) -> np.ndarray:
+    """For each shingle sequence the place of the first one that links of ``threshold`` connect it to.
+
+    If there are two ``parts``, only sequences of different parts are compared.  Aligned shingles are
+    common ones, so only pairs with enough common shingles are aligned, and of these only pairs that
+    are not yet connected.
+    """
+    sizes, root, across = np.array([len(t) for t in texts]), np.arange(len(texts)), parts.min() != parts.max()
+    values, owner = np.concatenate([label_occurrences(t) for t in texts]), np.repeat(root, sizes)
+    order = np.argsort(values, kind="stable")  # texts with a common shingle stand together, earlier ones first
+    ranked, owner = values[order], owner[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])
+    place, first = np.empty((2, len(values)), np.int64)
+    place[order] = np.arange(len(values))
+    first[order] = np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
+    ends = np.cumsum(sizes)
+    for i in range(1, len(texts)):
+        own = slice(ends[i] - sizes[i], ends[i])
+        earlier = place[own] - first[own]
+        at = np.repeat(first[own] - np.cumsum(earlier) + earlier, earlier) + np.arange(earlier.sum())
+        common = np.bincount(owner[at], minlength=i)[:i]
+        possible = (common >= threshold * (sizes[:i] + sizes[i]) / (1 + threshold) - 1e-9) & (root[:i] != root[i])
+        if across:
+            possible &= parts[:i] != parts[i]
+        found = np.flatnonzero(possible)
+        for j in found[np.argsort(-common[found], kind="stable")]:
+            if root[i] != root[j] and aligned_similarity(texts[i], texts[j], threshold):
+                low, high = sorted((root[i], root[j]))
+                root[root == high] = low
+    return root
+
+
+def link_texts(tasks: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: links that connect the alike texts of each task of ``by_key, unit, low, high, part, row, text``."""
+    task = ["by_key", "unit", "low", "high"]
+
+    def link(batches):
+        last, rows, parts, texts = None, [], [], []
+
+        def links():
+            root = join_alike(texts, np.array(parts), threshold) if len(texts) > 1 else np.arange(len(texts))
+            a = np.array(rows, np.int64)
+            linked = root != np.arange(len(root))
+            return pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(a[root[linked]])], names=["a", "b"])
 
-    def align(batches):
         for block in text_blocks(batches, "text"):
-            found, last, kept = [], None, None
-            for text, other in zip(block.column("text").to_pylist(), block.column("other").to_pylist()):
-                if other != last:  # rows of one bucket come together: hash their common text once
-                    last, kept = other, shingles(other)
-                found.append(aligned_similarity(kept, shingles(text), threshold))
-            yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(found, pa.float64())],
-                                             names=["a", "b", "similarity"])
+            found = []
+            for *key, part, row, text in zip(*(column.to_pylist() for column in block.columns)):
+                if key != last:
+                    found.append(links())
+                    last, rows, parts, texts = key, [], [], []
+                rows.append(row)
+                parts.append(part)
+                texts.append(shingles(text))
+            yield from (f for f in found if f.num_rows)
+        yield links()
 
-    return sides.select("a", "b", "text", "other").mapInArrow(align, "a long, b long, similarity double")
+    return (tasks.select(*task, "part", "row", "text").repartition(*task).sortWithinPartitions(*task, "row")
+            .mapInArrow(link, "a long, b long"))
 
 
 def find_groups(sketched: DataFrame, texts: DataFrame, threshold: float,
                 store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
-    """``row, root`` of the linked rows of ``row, sketches``, by their ``texts``, as :func:`connect` gives them.
+    """``row, root`` of the linked rows of ``row, size, sketches``, by their ``texts``, as :func:`connect` gives them.
 
-    Every text is first compared with one text of each of its buckets.  Buckets whose texts are
-    then in several groups meet again: each gets ``LEADERS`` more texts to compare with all
-    members of other groups, until no comparison joins two groups.  The texts most like another
-    lead, as a text in the middle of a family is linked to more of it than one at its edge.
+    Any two texts with a common sketch are compared, unless others connect them already.  Texts that
+    sketches connect are a family, and a family is compared in one task.  A large one is cut into parts
+    with a task for every two of them, or compared sketch by sketch if fewer texts have to travel then.
     ``store`` writes the tables in between.
     """
-    keys = sketched.select("row", F.explode("sketches").alias("key"))
-    first = keys.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
-    members = store(keys.join(first, "key"), "buckets")
-    pairs = store(members.where("row != b").select(F.col("row").alias("a"), "b").distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    candidates = store(texts.select("row", "text").join(involved, "row", "left_semi"), "candidates")
-    checked = store(confirm(pairs, candidates, threshold), "checked-pairs")
-    groups = connect(checked.where("similarity > 0").select("a", "b"))
-    for level in count(1):
-        ends = checked.select(F.col("a").alias("row"), "similarity").union(checked.select("b", "similarity"))
-        closest = ends.groupBy("row").agg(F.max("similarity").alias("closest"))
-        placed = store(members.select("row", "key").join(closest, "row", "left").join(groups, "row", "left")
-                       .select("row", "key", F.coalesce("root", "row").alias("root"),
-                               F.coalesce("closest", F.lit(0.0)).alias("closest")), "placed")
-        mixed = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("key")
-        members = store(placed.join(mixed, "key"), "mixed-buckets")
-        if level == 1:  # later levels only meet texts of this one: shuffle the whole corpus once
-            candidates = store(candidates.join(members.select("row").distinct(), "row", "left_semi"), "candidates")
-        part = F.pmod(F.xxhash64("row", F.lit(level)), F.lit(LEADERS))
-        leaders = (members.groupBy("key", part.alias("part"))
-                   .agg(F.max_by(F.struct("row", "root"), F.struct("closest", F.xxhash64("row", "key"))).alias("leader"))
-                   .select("key", F.col("leader.row").alias("other"), F.col("leader.root").alias("other_root")))
-        met = members.join(leaders, "key").where("root != other_root")
-        pairs = store(met.select(F.greatest("row", "other").alias("a"), F.least("row", "other").alias("b")).distinct()
-                      .join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
-        found = store(confirm(pairs, candidates, threshold), "checked-pairs")
-        links = found.where("similarity > 0").select("a", "b")
-        if links.isEmpty():
-            return groups
-        groups = connect(links.union(groups.select("row", "root")))
-        checked = checked.union(found)
-
-
-def connect(links: DataFrame) -> DataFrame:
+    everyone = Window.partitionBy("key")
+    shared = store(sketched.select("row", "size", F.explode("sketches").alias("key"))
+                   .select("*", F.min("row").over(everyone).alias("first"), F.max("row").over(everyone).alias("last"))
+                   .where("first < last").drop("last"), "shared-sketches")
+    families = connect(shared.where("row != first").select(F.col("row").alias("a"), F.col("first").alias("b")), store)
+    members = store(shared.select("row", "size").distinct().join(families, "row", "left")
+                    .select("row", "size", F.coalesce("root", "row").alias("unit")), "families")
+    parts = F.ceil(F.greatest(F.sum("size") / TASK_BYTES, F.count("*") / TASK_TEXTS)).cast("int").alias("parts")
+    whole = store(members.groupBy("unit").agg(parts, F.count("*").alias("n")), "family-sizes")
+    large = members.join(whole.where("parts > 1").select("unit"), "unit").select("row", F.col("unit").alias("family"))
+    keys = store(shared.join(large, "row").groupBy("key", "family").agg(parts, F.count("*").alias("n")), "large-families")
+    by_key = (keys.groupBy("family").agg(F.sum(F.col("n") * F.col("parts")).alias("moved"))
+              .join(whole.withColumnRenamed("unit", "family"), "family").where(F.col("moved") < F.col("n") * F.col("parts"))
+              .select("family"))
+    units = (members.join(whole.join(by_key, whole["unit"] == by_key["family"], "left_anti").select("unit", "parts"), "unit")
+             .select("row", F.lit(False).alias("by_key"), "unit", "parts")
+             .union(shared.join(keys.join(by_key, "family", "left_semi").select("key", "parts"), "key")
+                    .select("row", F.lit(True), "key", "parts").distinct()))
+    part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
+    tasks = (units.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .select("row", "by_key", "unit", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return connect(link_texts(tasks.join(texts.select("row", "text"), "row"), threshold), store)
+
+
+def connect(links: DataFrame, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``row, root``: the smallest row of each group of linked rows, for all but the roots.
 
     Every round links the neighbours of a row to the smallest of them, first the larger ones,
     then the smaller; groups become stars in a number of rounds that grows with the logarithm
     of their diameter.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         own = least.where("m < a").select("a", F.col("m").alias("b"))
-        wide = stored(larger.union(own).where("a != b").distinct(), "links")
+        wide = store(larger.union(own).where("a != b").distinct(), "links")
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         smaller = wide.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        after = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        after = store(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         rows = after.agg(F.count("*"), F.countDistinct("a")).first()
         roots_linked = after.join(after.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()
         if rows[0] == rows[1] and roots_linked:
@@ -222,17 +256,15 @@ def group_rows(numbered: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Equal texts are one text from the start.  Texts without words are equal to nothing.
     """
-    sketched = stored(sketch_texts(numbered).where(F.size("sketches") > 0), "sketches")
-    first = stored(sketched.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
-    copies = sketched.select("row", "digest").join(first, "digest").select("row", "first")
-    distinct = stored(sketched.join(first.select(F.col("first").alias("row")), "row", "left_semi")
-                      .select("row", "sketches"), "distinct-sketches")
     with temporary_tables(numbered.sparkSession) as store:
-        roots = find_groups(distinct, numbered, threshold, store)
-    root = F.coalesce("root", "first", "row")
-    return (numbered.select("row").join(copies, "row", "left")
-            .join(roots.select(F.col("row").alias("first"), "root"), "first", "left")
-            .select("row", root.alias("root")))
+        sketched = store(sketch_texts(numbered).where(F.size("sketches") > 0), "sketches")
+        first = store(sketched.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
+        copies = sketched.select("row", "digest").join(first, "digest").select("row", "first")
+        distinct = sketched.join(first.select(F.col("first").alias("row")), "row", "left_semi")
+        roots = find_groups(distinct.select("row", "size", "sketches"), numbered, threshold, store)
+        return stored(numbered.select("row").join(copies, "row", "left")
+                      .join(roots.select(F.col("row").alias("first"), "root"), "first", "left")
+                      .select("row", F.coalesce("root", "first", "row").alias("root")), "groups")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
