@@ -9,7 +9,6 @@ the tasks, so rows never leave the executors.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -136,17 +135,16 @@ class Decomposition:
         """Coordinates of each row on the components (rows are not re-centred).
 
         The d x k basis is shipped once per executor as a broadcast variable;
-        each Arrow batch is one matrix product.
+        each Arrow batch is one matrix product on the batch's own memory.
         """
-        width = self.components.shape[0]
+        width, k = self.components.shape
         shared = df.sparkSession.sparkContext.broadcast(self.components)
 
-        @F.pandas_udf("array<double>")
-        def coordinates(values: pd.Series) -> pd.Series:
-            if len(values) == 0:
-                return pd.Series([], dtype=object)
-            matrix = np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape(-1, width)
-            return pd.Series(list(matrix @ shared.value))
+        @F.arrow_udf("array<double>")
+        def coordinates(values: pa.Array) -> pa.Array:
+            matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), width)
+            ends = np.arange(len(values) + 1, dtype=np.int32) * k
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((matrix @ shared.value).reshape(-1)))
 
         return df.withColumn(out, coordinates(F.col(features)))
 
