@@ -1,12 +1,15 @@
 """Iterative fits, decompositions and image decoding against NumPy."""
 
+import re
 import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import tfidf as TF
 from tessera.operators import gradient as G
 from tessera.operators import images as I
 from tessera.operators import vectors as V
@@ -278,3 +281,26 @@ def test_recommendations_for_a_subset(spark, small_dir):
     assert all(full[(r["user_id"], r["rank"])] == r["film_id"] for r in part)
     films = RC.recommend_for_films(model, indexed, 2, films=indexed.films.select("film_id").limit(2)).collect()
     assert len(films) == 4
+
+
+def test_decoded_images_leave_a_large_batch_in_small_ones():
+    class Files:  # stands for a table that arrives as one batch of 1,000 equal, made-up images
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            content = png(2, 2, 0, np.zeros((2, 2, 1), dtype=np.uint8))
+            return list(function([pa.RecordBatch.from_pydict({"path": [str(i) for i in range(1000)], "content": [content] * 1000})]))
+
+    batches = I.image_vectors(Files())
+    assert sum(b.num_rows for b in batches) == 1000 and max(b.num_rows for b in batches) * 2500 <= I.BATCH_VALUES
+
+
+def test_terms_are_counted_within_each_document(spark):
+    rows = [("a", ["x", "y", "x"]), ("a", ["x"]), ("b", []), ("c", None), (None, ["y"])]
+    tf = TF.hashing_tf(spark.createDataFrame(rows, "path string, tokens array<string>"))
+    got = sorted((r["path"] or "", r["tf"]) for r in tf.collect())
+    assert got == [("", 1.0), ("a", 1.0), ("a", 3.0)]
+    plan = tf._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert keys and all("," not in k for k in keys)  # by document only, not by document and bucket
