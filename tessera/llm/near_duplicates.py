@@ -194,6 +194,19 @@ def link_texts(tasks: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(link, "a long, b long"))
 
 
+def keep_rows(table: DataFrame, wanted: DataFrame, row: str = "row") -> DataFrame:
+    """The rows of ``table`` whose number is in ``wanted``, found where they are: no text is shuffled.
+
+    Numbers come from ``monotonically_increasing_id``, so they are dense.  Every 64 neighbours share
+    one bit mask, and all masks together are small enough for every task.
+    """
+    group, place = F.shiftright(row, 6), F.col(row).bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    masks = wanted.groupBy(group.alias("_group")).agg(F.bit_or(mask).alias("_mask"))
+    return (table.join(F.broadcast(masks), group == F.col("_group")).where(F.getbit("_mask", place) == 1)
+            .select(*[table[f"`{c}`"] for c in table.columns]))
+
+
 def find_groups(sketched: DataFrame, texts: DataFrame, threshold: float,
                 store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``row, root`` of the linked rows of ``row, size, sketches``, by their ``texts``, as :func:`connect` gives them.
@@ -224,7 +237,8 @@ def find_groups(sketched: DataFrame, texts: DataFrame, threshold: float,
     part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
     tasks = (units.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
              .select("row", "by_key", "unit", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    return connect(link_texts(tasks.join(texts.select("row", "text"), "row"), threshold), store)
+    compared = keep_rows(texts.select("row", "text"), members)
+    return connect(link_texts(tasks.join(compared, "row"), threshold), store)
 
 
 def connect(links: DataFrame, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
@@ -291,5 +305,4 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text", threshold: flo
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
     groups = group_rows(numbered.select(F.col(row).alias("row"), F.col(text_col).alias("text")), threshold)
     kept = groups.where("row = root").select(F.col("row").alias(row))
-    return (numbered.join(kept, row, "left_semi")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return keep_rows(numbered, kept, row).select(*[F.col(f"`{c}`") for c in docs.columns])
