@@ -304,3 +304,4 @@ def test_terms_are_counted_within_each_document(spark):
     plan = tf._jdf.queryExecution().optimizedPlan().toString()
     keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
     assert keys and all("," not in k for k in keys)  # by document only, not by document and bucket
+    assert plan.index("Aggregate") < plan.index("md5(")  # documents are gathered as bucket numbers, not as tokens
