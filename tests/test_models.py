@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import tfidf as TF
 from tessera.operators import gradient as G
 from tessera.operators import images as I
+from tessera.operators import text as X
 from tessera.operators import vectors as V
 from tessera.plans import pages, recommend, rentals
 from tessera.plans import vectors as VP
@@ -305,3 +306,12 @@ def test_terms_are_counted_within_each_document(spark):
     keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
     assert keys and all("," not in k for k in keys)  # by document only, not by document and bucket
     assert plan.index("Aggregate") < plan.index("md5(")  # documents are gathered as bucket numbers, not as tokens
+
+
+def test_posts_are_joined_as_texts_and_split_afterwards(spark):
+    posts = spark.createDataFrame([("s/t/1", "Rare words, plain words"), ("s/t/2", None), (None, "rare plain")], "path string, text string")
+    tokens = X.tokenize(posts, spark.createDataFrame([("rare",)], "token string"))
+    assert {r["path"]: r["tokens"] for r in tokens.collect()} == {
+        "s/t/1": ["words", "plain", "words"], "s/t/2": [], None: ["rare", "plain"]}
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("split(text") < plan.index("Join LeftOuter")
