@@ -61,6 +61,28 @@ def test_common_terms_are_not_read():
     assert found[0][1] == "0011" and read <= 20
 
 
+def test_work_with_common_terms_is_bounded():
+    # Made-up documents without near copies: every search has to reach the common terms.
+    rng = np.random.default_rng(2)
+    n, terms = 1500, 600
+    share = 1 / np.arange(1, terms + 1)
+    dense = np.zeros((n, terms))
+    for row in dense:
+        row[rng.choice(terms, 40, replace=False, p=share / share.sum())] = rng.uniform(0.5, 1.5, 40)
+    dense /= np.sqrt((dense ** 2).sum(axis=1))[:, None]
+    rows = [np.flatnonzero(row) for row in dense]
+    keys = [f"{i:04}" for i in range(n)]
+    index = S.VectorIndex(keys, np.arange(n + 1) * 40, np.concatenate(rows), dense[dense > 0])
+    finished = []
+    finish = index._finish
+    index._finish = lambda t, w, possible, k: finished.append(len(possible)) or finish(t, w, possible, k)
+    found, _ = index.search_all([(keys[i], rows[i], dense[i, rows[i]], 0.0) for i in range(200)], 5)
+    want = all_pairs(keys, dense, 5)
+    for i in range(200):
+        same(found[i], want[keys[i]])
+    assert max(finished) <= S.FEW
+
+
 def test_similar_posts_equal_all_pairs(spark, small_dir):
     weights = posts.tf_idf(spark, small_dir).where("weight > 0").collect()
     keys, buckets = sorted({r["path"] for r in weights}), sorted({r["bucket"] for r in weights})
