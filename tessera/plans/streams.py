@@ -24,8 +24,8 @@ FILES_PER_BATCH = 100
 def _purchase_job(spark: SparkSession, tables_dir: str, name: str, handler_factory, fold,
                   state_folder: str | None, files: int = FILES_PER_BATCH) -> DataFrame:
     folder = state_folder or run_folder(spark, name)
-    stream = SP.checked_stream(SP.feed_stream(spark, table_stream_path(tables_dir, "purchase_feed"), files))
-    SP.run_batches(stream, handler_factory(f"{folder}/out"), f"{folder}/checkpoint")
+    feed = SP.feed_stream(spark, table_stream_path(tables_dir, "purchase_feed"), files)
+    SP.run_batches(feed, handler_factory(f"{folder}/out"), f"{folder}/checkpoint", parse=SP.checked_stream)
     return fold(spark, f"{folder}/out")
 
 

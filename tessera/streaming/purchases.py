@@ -13,6 +13,8 @@ late rows in a later micro-batch is recomputed from its partial aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,13 +48,14 @@ def checked_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None):
+                processing_time: str | None = None, parse: Callable[[DataFrame], DataFrame] | None = None):
     """Start a ``foreachBatch`` query and, for ``available_now``, wait until it is done.
 
     The handler gets every ``seq`` of the stream once.  The checkpoint folder also keeps which
-    ones it has had, so a query that starts again on it goes on where it stopped.
+    ones it has had, so a query that starts again on it goes on where it stopped.  ``parse``, such as
+    :func:`checked_stream`, is applied once repeated rows are dropped.
     """
-    return run_raw_batches(stream, deliver_once(handler, f"{checkpoint}/delivered"), checkpoint, available_now,
+    return run_raw_batches(stream, deliver_once(handler, f"{checkpoint}/delivered", parse), checkpoint, available_now,
                            processing_time)
 
 
@@ -142,10 +145,13 @@ def summary_handler(out: str):
                         F.sum(F.when(valid, F.col("price"))).cast("decimal(28,2)").alias("revenue"))).persist()
         try:
             earlier = in_hours(store.read(batch.sparkSession, "partials", before=epoch), partial)
-            touched = earlier.join(partial.select("batch_start").distinct(), "batch_start", "left_semi")
-            summaries = summarize_partials(partial.unionByName(touched))
-            store.commit(epoch, {"partials": partial, "quarantine": P.quarantined(batch),
-                                 "summaries": summaries.withColumn("version", F.lit(epoch).cast("long"))})
+            touched = earlier.join(partial.select("batch_start").distinct(), "batch_start", "left_semi").persist()
+            try:
+                summaries = summarize_partials(partial.unionByName(touched))
+                store.commit(epoch, {"partials": partial, "quarantine": P.quarantined(batch),
+                                     "summaries": summaries.withColumn("version", F.lit(epoch).cast("long"))})
+            finally:
+                touched.unpersist()
         finally:
             partial.unpersist()
 
@@ -154,17 +160,15 @@ def summary_handler(out: str):
 
 def summarize_partials(parts: DataFrame) -> DataFrame:
     """One summary row per 10-second batch from partial (batch, user, product) counts."""
+    totals = parts.groupBy("batch_start").agg(F.sum("n").alias("purchases"), F.sum("revenue").alias("revenue"))
     real = parts.where(F.col("n") > 0)
-    totals = real.groupBy("batch_start").agg(
-        F.sum("n").alias("purchases"), F.count_distinct("user").alias("users"),
-        F.sum("revenue").alias("revenue"))
+    buyers = real.select("batch_start", "user").distinct().groupBy("batch_start").agg(F.count("*").alias("users"))
     popularity = real.groupBy("batch_start", "product").agg(F.sum("n").alias("n"))
     order = F.struct((-F.col("n")).alias("neg_n"), F.col("product"))
     top = popularity.groupBy("batch_start").agg(
         F.min_by("product", order).alias("top_product"), F.max("n").alias("top_n"))
-    batches = parts.select("batch_start").distinct()
-    stacked = (totals.unionByName(top, allowMissingColumns=True)
-               .unionByName(batches, allowMissingColumns=True))
+    stacked = (totals.unionByName(buyers, allowMissingColumns=True)
+               .unionByName(top, allowMissingColumns=True))
     folded = stacked.groupBy("batch_start").agg(
         F.max("purchases").alias("purchases"), F.max("users").alias("users"),
         F.max("revenue").alias("revenue"), F.max("top_product").alias("top_product"),

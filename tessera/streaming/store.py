@@ -74,7 +74,7 @@ class SegmentStore:
     def _rows(self, spark: SparkSession, table: str, segments: list[dict]) -> DataFrame:
         schema = self.tables[table].schema
         if not segments:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it are left out
         return spark.read.schema(schema).parquet(*[f"{self.folder}/{s['path']}" for s in segments])
 
     def _write(self, frame: DataFrame, name: str, epoch: int, level: int) -> dict:

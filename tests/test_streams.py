@@ -1,6 +1,7 @@
 """Streams over files, one file per micro-batch: stream equals batch, restarts count once."""
 
 import os
+import re
 import time
 from datetime import datetime, timedelta
 
@@ -12,6 +13,7 @@ from tessera.operators import purchases as P
 from tessera.plans import streams
 from tessera.streaming import purchases as SP
 from tessera.streaming import regression as SR
+from tessera.streaming.delivery import deliver_once
 
 T0 = datetime(2026, 5, 4, 8, 0, 0)
 
@@ -181,3 +183,21 @@ def test_jobs_keep_rows_that_come_hours_late_and_go_on_after_a_stop(spark, tmp_p
     assert sorted(r["seq"] for r in got["stream_purchase_preview"]) == [1, 7, 8]
     bad = spark.read.parquet(str(tmp_path / "stream_batch_summary" / "out" / "quarantine")).collect()
     assert [r["seq"] for r in bad] == [9]
+
+
+def test_stored_rows_are_read_once_however_often_a_handler_uses_its_rows(spark, tmp_path):
+    # Invented lines; seq 2 comes again in the second micro-batch, a row without seq or line in both.
+    schema = "seq long, received_at timestamp, line string"
+    first = [(1, T0, "ann,Cover,1.00"), (2, T0, "bob,Case,2.50"), (2, T0, "bob,Case,2.50"), (None, T0, None)]
+    second = [(2, T0, "bob,Case,2.50"), (3, T0, "cy,Case,4.00"), (None, T0, None)]
+    plans, got = [], []
+
+    def keep(rows, epoch):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        got.append(sorted((r["seq"] or 0, r["user"]) for r in rows.collect()))
+
+    handle = deliver_once(keep, str(tmp_path / "delivered"), SP.checked_stream)
+    for epoch, rows in enumerate((first, second)):
+        handle(spark.createDataFrame(rows, schema), epoch)
+    assert got == [[(0, None), (1, "ann"), (2, "bob")], [(0, None), (3, "cy")]]
+    assert not re.search(r"\bRelation \[", plans[1])  # no file is read beside the cached rows
