op3_nearest_embeddings: list cells by sorting, compare queries with a block together

Symptom: Finding the nearest embeddings took far more CPU than reading and comparing them needs, most of it in Python.
Evidence: Over 0.02 GB, 1394 CPU seconds per GB: 686 in Python, 544 in the JVM. One task took 6 s to list the cells of 1,026 queries from a heap, the comparisons took 9 s of task time, and rows were sorted by whole vectors.
Fix: Sort the cells of a query by distance in one step, multiply a block with up to 64 queries at once, and sort equal vectors by their hash first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 239 -> 202 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4098 -> 1536 s, shuffle 4.66 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 821 -> 180 s, peak JVM execution memory of a task 182 -> 182 MB; with hot keys, at 0.6 GB of input CPU 218 -> 199 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,13 +2,12 @@
 
 Vectors are brought to length one and cut into halves; each half has its own codebook, and a
 vector lies in the cell of its two nearest centroids.  A query visits cells in the order of the
-summed distance of their centroids, kept in a heap, until the cells hold the wanted share of all
-vectors.  The vectors of those cells are then compared exactly.
+summed distance of their centroids until the cells hold the wanted share of all vectors.  The
+vectors of those cells are then compared exactly.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +19,7 @@ from tessera.llm.texts import stored
 
 BLOCK_VECTORS = 4096
 QUERY_GROUP = 25  # blocks whose queries travel together
+QUERY_ROWS = 64  # queries multiplied with a block at once
 
 
 @dataclass
@@ -41,22 +41,13 @@ class MultiIndex:
         left, right = self.distances(vectors)
         return left.argmin(axis=1) * len(self.right) + right.argmin(axis=1)
 
-    def visit(self, left: np.ndarray, right: np.ndarray, wanted: float) -> list[int]:
+    def visit(self, left: np.ndarray, right: np.ndarray, wanted: float) -> np.ndarray:
         """Cells with vectors, nearest first, until they hold ``wanted`` vectors."""
         a, b = np.argsort(left), np.argsort(right)
-        l, r = left[a].tolist(), right[b].tolist()
-        heap, out, held = [(l[0] + r[0], 0, 0)], [], 0
-        while heap and held < wanted:
-            _, i, j = heapq.heappop(heap)
-            cell = int(a[i] * len(b) + b[j])
-            if self.sizes[cell]:
-                out.append(cell)
-                held += int(self.sizes[cell])
-            if j + 1 < len(r):
-                heapq.heappush(heap, (l[i] + r[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(l):
-                heapq.heappush(heap, (l[i + 1] + r[0], i + 1, 0))
-        return out
+        cells, apart = (a[:, None] * len(b) + b).ravel(), (left[a][:, None] + right[b]).ravel()
+        filled = self.sizes[cells] > 0
+        cells = cells[filled][np.argsort(apart[filled], kind="stable")]
+        return cells[:np.searchsorted(np.cumsum(self.sizes[cells]), wanted) + 1]
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
@@ -103,9 +94,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     Null, zero and non-finite vectors, and those of an unusual width, take no part.
     """
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest of any query.
-    copies = Window.partitionBy("vector").orderBy("id")
-    entries = stored(usable_vectors(vectors, id_col, vector_col).distinct()
-                     .withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"),
+    # Their hash comes first, as rows are sorted by it much faster than by vectors.
+    copies = Window.partitionBy("hash", "vector").orderBy("id")
+    entries = stored(usable_vectors(vectors, id_col, vector_col).distinct().withColumn("hash", F.xxhash64("vector"))
+                     .withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy", "hash"),
                      "vectors")
     wanted = usable_vectors(queries, id_col, vector_col)
     n = entries.count()
@@ -158,15 +150,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
             own = index.first_block[index.cells(units)] // QUERY_GROUP
             rows, blocks, cells = [], [], []
             for i, (left, right) in enumerate(zip(*index.distances(units))):
-                visited = np.array(index.visit(left, right, max(share * n, least)), np.int64)
+                visited = index.visit(left, right, max(share * n, least))
                 of = np.repeat(visited, index.blocks[visited])
                 run = np.arange(len(of)) - np.repeat(np.cumsum(index.blocks[visited]) - index.blocks[visited],
                                                      index.blocks[visited])
                 at = index.first_block[of] + run
-                for block in np.unique(at):
-                    rows.append(i)
-                    blocks.append(int(block))
-                    cells.append(np.unique(of[at == block]).astype(np.int32))
+                order = np.lexsort((of, at))
+                found, starts = np.unique(at[order], return_index=True)
+                rows += [i] * len(found)
+                blocks += found.tolist()
+                cells += np.split(of[order].astype(np.int32), starts[1:])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("query").take(pa.array(rows)), batch.column("vector").take(pa.array(rows)),
                  pa.array(own[rows]), pa.array(blocks, pa.int64()), pa.array(cells, pa.list_(pa.int32()))],
@@ -185,10 +178,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
             ids, cell = entries.column("id"), entries.column("cell").to_numpy()
             vectors, queries = _matrix(entries.column("vector")), _matrix(asked.column("vector"))
             length = np.sqrt((vectors ** 2).sum(axis=1))
-            for name, query, cells in zip(asked.column("query").to_pylist(), queries,
-                                          asked.column("cells").to_pylist()):
-                near = np.flatnonzero(np.isin(cell, cells))
-                rough = vectors[near] @ query / length[near]
+            held, place = np.unique(cell, return_inverse=True)
+            products = (row for i in range(0, len(queries), QUERY_ROWS) for row in queries[i:i + QUERY_ROWS] @ vectors.T)
+            for name, query, cells, product in zip(asked.column("query").to_pylist(), queries,
+                                                   asked.column("cells"), products):
+                near = np.flatnonzero(np.isin(held, cells.values.to_numpy())[place])
+                rough = product[near] / length[near]
                 if len(near) > k + 1:  # with all that may tie with the last
                     near = near[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-9 * np.abs(rough).max()]
                 score = (vectors[near] * query).sum(axis=1) / (length[near] * np.sqrt((query ** 2).sum()))
