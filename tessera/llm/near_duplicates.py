@@ -272,13 +272,17 @@ def group_rows(numbered: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     with temporary_tables(numbered.sparkSession) as store:
         sketched = store(sketch_texts(numbered).where(F.size("sketches") > 0), "sketches")
-        first = store(sketched.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
-        copies = sketched.select("row", "digest").join(first, "digest").select("row", "first")
-        distinct = sketched.join(first.select(F.col("first").alias("row")), "row", "left_semi")
+        # Only repeated texts are listed: they are far fewer, so sketches needn't be shuffled to leave them out.
+        repeated = store(sketched.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                         .where("n > 1").select("digest", "first"), "repeated-texts")
+        copies = store(sketched.select("row", "digest").join(repeated, "digest").where("row != first")
+                       .select("row", "first"), "copies")
+        distinct = sketched.join(copies.select("row"), "row", "left_anti")
         roots = find_groups(distinct.select("row", "size", "sketches"), numbered, threshold, store)
         return stored(numbered.select("row").join(copies, "row", "left")
+                      .select("row", F.coalesce("first", "row").alias("first"))
                       .join(roots.select(F.col("row").alias("first"), "root"), "first", "left")
-                      .select("row", F.coalesce("root", "first", "row").alias("root")), "groups")
+                      .select("row", F.coalesce("root", "first").alias("root")), "groups")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
